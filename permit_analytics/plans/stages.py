@@ -37,6 +37,12 @@ class Stages:
     def measured(self) -> DataFrame:
         return performance.measured_permits(self.performance)
 
+    @staticmethod
+    def measured_from(tagged: DataFrame, visits: DataFrame) -> DataFrame:
+        """Measured permits of already tagged permits and their visits."""
+        inspected = inspections.inspection_features(tagged, visits)
+        return performance.measured_permits(performance.permit_performance(inspected))
+
     @cached_property
     def directory(self) -> DataFrame:
         return directory.directory_features(self.tables.profiles)
