@@ -36,6 +36,16 @@ READS: dict[str, tuple[str, ...]] = {
     "adu_builder_permits": ("contractor_features_unfilled", "measured_permits"),
     "training_cohort": ("contractor_features",),
     "scoring_cohort": ("contractor_features",),
+    "feature_vectors": ("training_cohort",),
+    "stand_in_folds": ("training_cohort",),
+    "stand_in_rankings": ("stand_in_folds",),
+    "stand_in_ap": ("stand_in_rankings",),
+    "average_precision": ("stand_in_ap", "stand_in_folds"),
+    "compare_rankers": ("stand_in_ap",),
+    "top_k": ("stand_in_rankings",),
+    "baseline_rankings": ("stand_in_rankings",),
+    "rmse_report": ("stand_in_folds",),
+    "rank_by_prediction": ("scoring_cohort",),
 }
 
 
@@ -62,5 +72,6 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names with reference SQL, excluding intermediate results that are not jobs."""
-    internal = {"scoped_permits", "contractor_rollup", "contractor_features_unfilled"}
+    internal = {"scoped_permits", "contractor_rollup", "contractor_features_unfilled", "stand_in_folds",
+                "stand_in_rankings", "stand_in_ap"}
     return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in internal)

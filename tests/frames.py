@@ -34,9 +34,9 @@ def _norm(v, digits: int):
     if isinstance(v, dt.datetime):
         return v
     if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, bool):
         return bool(v)
     if hasattr(v, "item"):
