@@ -12,6 +12,11 @@ def scan_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).permits.select(*PERMIT_CORE_COLUMNS)
 
 
+def scan_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public inspection feed as stored: dates stay text, because their spellings are parsed downstream."""
+    return Tables(spark, data_dir).inspections
+
+
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence registry keyed by licence number; repeated licence numbers stay."""
     return Tables(spark, data_dir).licenses

@@ -122,6 +122,28 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
     return conform(df, schema, aliases)
 
 
+def read_shards(spark: SparkSession, pattern: str, schema: T.StructType, shard_col: str = "shard_no",
+                row_col: str = "row_no", fmt: str | None = None, aliases: dict[str, str] | None = None,
+                **options: str) -> DataFrame:
+    """Read numbered shard files (``profiles_0.csv`` ... ``profiles_12.csv``) as one table.
+
+    ``shard_col`` is the last number in each file's name, taken from the scan's file metadata, so shards can be
+    listed by a glob in any order. ``row_col`` is the row index that the writing tool put in an unnamed first
+    column (``_c0`` or an empty header); a file without one leaves it null.
+    """
+    kind = _format_of(pattern, fmt)
+    if kind == "csv":
+        raw = spark.read.options(header="true", escape='"', multiLine="true", **options).csv(pattern)
+    else:
+        raw = spark.read.options(**options).format(kind).load(pattern)
+    shard = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)(?!.*\d)", 1).try_cast(T.IntegerType())
+    names = set(raw.columns)
+    index = next((c for c in ("_c0", "", "Unnamed: 0") if c in names), None)
+    tagged = raw.withColumn("_shard", shard)
+    shard_aliases = {"_shard": shard_col, **({index: row_col} if index is not None else {}), **(aliases or {})}
+    return conform(tagged, schema, shard_aliases)
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
                 fmt: str | None = None) -> DataFrame:
     """Read a folder of arriving files, or one file, as a stream with the declared schema."""
