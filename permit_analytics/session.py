@@ -10,7 +10,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def create_session(master: str | None = None, app_name: str = "permit-analytics", **conf: str) -> SparkSession:
-    """Build a session with adaptive execution, skew-join splitting and UTC time.
+    """Build a session with adaptive execution, skew-join splitting, UTC time and a RocksDB state store.
 
     On a cluster leave ``master`` unset and pass ``spark.checkpoint.dir`` pointing at shared storage.
     """
@@ -25,6 +25,9 @@ def create_session(master: str | None = None, app_name: str = "permit-analytics"
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        # Streamed summaries keep one state entry per permit and never drop late rows, so state lives on disk.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():
