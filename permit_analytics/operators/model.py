@@ -42,10 +42,27 @@ def forest(settings: ForestSettings, seed: int) -> RandomForestRegressor:
         seed=seed)
 
 
-def fit_forest(train: DataFrame, settings: ForestSettings, seed: int) -> RandomForestRegressionModel:
-    """Fit on rows with ``features`` and ``label``; rows are ordered by licence first, so a seed repeats a fit."""
-    rows = with_vector(train).select("license_no", "vector", "label").repartition(1).sortWithinPartitions("license_no")
-    return forest(settings, seed).fit(rows)
+# Training rows per partition of a forest fit.
+ROWS_PER_FIT_PARTITION = 50_000
+
+
+def fit_partitions(rows: int) -> int:
+    """Partitions for fitting on ``rows`` training rows: a function of the row count only, never of the cluster."""
+    return max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
+
+
+def fit_forest(train: DataFrame, settings: ForestSettings, seed: int,
+               partitions: int | None = None) -> RandomForestRegressionModel:
+    """Fit on rows with ``features`` and ``label``.
+
+    MLlib draws each partition's bootstrap from the seed and the partition index, so the rows are hash-partitioned
+    by licence into a count-derived number of partitions and sorted by licence inside each: a seed then repeats a
+    fit on any cluster, and large cohorts are still spread over many tasks.
+    """
+    rows = with_vector(train).select("license_no", "vector", "label")
+    n = partitions if partitions is not None else fit_partitions(rows.count())
+    placed = rows.repartition(n, "license_no").sortWithinPartitions("license_no")
+    return forest(settings, seed).fit(placed)
 
 
 def predict(model: RandomForestRegressionModel, rows: DataFrame) -> DataFrame:

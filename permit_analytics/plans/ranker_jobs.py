@@ -64,11 +64,12 @@ class RankerRun:
 def evaluate_holdouts(inputs: DataFrame, holdout: DataFrame, settings: ForestSettings, folder: str) -> DataFrame:
     """Fit one forest per repeat on its training side and store its predictions for every row of the repeat."""
     spark = inputs.sparkSession
+    partitions = model.fit_partitions(inputs.count())
 
     def run_repeat(repeat: int) -> None:
         split = holdout.filter(F.col("repeat") == repeat)
         rows = inputs.join(split, "license_no")
-        fitted = model.fit_forest(rows.filter(~F.col("is_test")), settings, settings.seed + repeat)
+        fitted = model.fit_forest(rows.filter(~F.col("is_test")), settings, settings.seed + repeat, partitions)
         scored = model.predict(fitted, rows).select("license_no", "is_test", "label", "prediction", *CARRIED)
         scored.write.mode("errorifexists").parquet(f"{folder}/repeat={repeat}")
 
