@@ -25,6 +25,8 @@ def create_session(master: str | None = None, app_name: str = "permit-analytics"
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        # Page extraction sends whole HTML pages to Python; bound each Arrow batch by bytes, not only by rows.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
         # Streamed summaries keep one state entry per permit and never drop late rows, so state lives on disk.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
