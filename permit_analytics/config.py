@@ -118,7 +118,7 @@ class ForestSettings:
     k: int = 10
     seed: int = 42
     max_bins: int = 64
-    parallel_fits: int = 8
+    parallel_fits: int = 16
 
 
 @dataclass(frozen=True)

@@ -61,24 +61,36 @@ class RankerRun:
         return ap.unionByName(_metric_rows([(c, F.col(c)) for c in rmse.columns], rmse))
 
 
-def evaluate_holdouts(inputs: DataFrame, holdout: DataFrame, settings: ForestSettings, folder: str) -> DataFrame:
-    """Fit one forest per repeat on its training side and store its predictions for every row of the repeat."""
-    spark = inputs.sparkSession
+def _fit_repeats(inputs: DataFrame, holdout: DataFrame, tasks: list[tuple[ForestSettings, int, str]],
+                 parallel: int) -> None:
+    """Fit one forest per (settings, repeat, folder) task on the repeat's training side and store its predictions
+    for every row of the repeat. Fits are independent Spark jobs, submitted ``parallel`` at a time."""
     partitions = model.fit_partitions(inputs.count())
 
-    def run_repeat(repeat: int) -> None:
+    def run(task: tuple[ForestSettings, int, str]) -> None:
+        settings, repeat, out = task
         split = holdout.filter(F.col("repeat") == repeat)
         rows = inputs.join(split, "license_no")
         fitted = model.fit_forest(rows.filter(~F.col("is_test")), settings, settings.seed + repeat, partitions)
         scored = model.predict(fitted, rows).select("license_no", "is_test", "label", "prediction", *CARRIED)
-        scored.write.mode("errorifexists").parquet(f"{folder}/repeat={repeat}")
+        scored.write.mode("errorifexists").parquet(out)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(run, tasks))
+
 
-    with ThreadPoolExecutor(max_workers=settings.parallel_fits) as pool:
-        list(pool.map(run_repeat, range(settings.repeats)))
+def _stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder).select(F.col("repeat").cast("int"), "license_no", "is_test", "label",
                                              "prediction", *CARRIED)
 
 
+def evaluate_holdouts(inputs: DataFrame, holdout: DataFrame, settings: ForestSettings, folder: str) -> DataFrame:
+    """Fit one forest per repeat on its training side and store its predictions for every row of the repeat."""
+    tasks = [(settings, repeat, f"{folder}/repeat={repeat}") for repeat in range(settings.repeats)]
+    _fit_repeats(inputs, holdout, tasks, settings.parallel_fits)
+    return _stored_predictions(inputs.sparkSession, folder)
+
+
 def train(inputs_source: DataFrame, settings: ForestSettings, folder: str) -> RankerRun:
     """Store the model inputs and splits, evaluate every repeat, then fit and save the final forest."""
     inputs = write_table(model_inputs(inputs_source), f"{folder}/inputs")
@@ -224,12 +236,17 @@ def select_parameters(spark: SparkSession, data_dir: str, grid: ParameterGrid |
     holdout = evaluation.repeated_holdout(inputs, base.repeats, base.test_fraction, base.seed)
     holdout.write.partitionBy("repeat").parquet(f"{folder}/holdout")
     holdout = spark.read.parquet(f"{folder}/holdout")
+    points = list(enumerate(itertools.product(grid.max_depth, grid.min_samples_split, grid.num_trees)))
+    settings_of = {order: replace(base, max_depth=depth, min_samples_split=split, num_trees=trees)
+                   for order, (depth, split, trees) in points}
+    # Every fit of the whole grid goes to one pool, so small fits of different grid points overlap.
+    tasks = [(settings_of[order], repeat, f"{folder}/grid/{order}/repeat={repeat}")
+             for order, _ in points for repeat in range(base.repeats)]
+    _fit_repeats(inputs, holdout, tasks, base.parallel_fits)
     rows = []
-    for order, (depth, split, trees) in enumerate(itertools.product(grid.max_depth, grid.min_samples_split,
-                                                                     grid.num_trees)):
-        settings = replace(base, max_depth=depth, min_samples_split=split, num_trees=trees)
-        scored = evaluate_holdouts(inputs, holdout, settings, f"{folder}/grid/{order}")
-        run = RankerRun(folder, inputs, scored, None, settings)
+    for order, (depth, split, trees) in points:
+        scored = _stored_predictions(spark, f"{folder}/grid/{order}")
+        run = RankerRun(folder, inputs, scored, None, settings_of[order])
         metrics = {r["metric"]: r["value"] for r in run.metrics().collect()}
         rows.append((depth, split, trees, metrics["map10_forest"],
                      metrics["rmse_mean_baseline"] - metrics["rmse_test"], order))
