@@ -59,6 +59,7 @@ def write_builder_permits(stages: Stages) -> DataFrame:
 def contractor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row and ADU label per contractor licence; the builder-permit export is written first."""
     stages = Stages(spark, data_dir)
+    stages.store_measured()
     write_builder_permits(stages)
     return stages.features
 

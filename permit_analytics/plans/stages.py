@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from permit_analytics.operators import directory, features, inspections, performance, permits
+from permit_analytics.session import new_run_folder
+from permit_analytics.sources.sinks import write_table
 from permit_analytics.sources.tables import Tables
 
 
@@ -37,6 +39,18 @@ class Stages:
     def measured(self) -> DataFrame:
         return performance.measured_permits(self.performance)
 
+    def store_measured(self) -> DataFrame:
+        """Write the measured permits under the shared checkpoint folder; later stages read the stored rows.
+
+        Jobs with more than one output built from measured permits call this first, so the scans, tagging and
+        inspection joins behind them run once.
+        """
+        stored = write_table(self.measured, new_run_folder(self.spark, "measured_permits"))
+        self.__dict__["measured"] = stored
+        for later in ("features_unfilled", "features"):
+            self.__dict__.pop(later, None)
+        return stored
+
     @staticmethod
     def measured_from(tagged: DataFrame, visits: DataFrame) -> DataFrame:
         """Measured permits of already tagged permits and their visits."""
