@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permit_analytics.llm import bpe, language_id, packing, repeated_passages, simhash
+from permit_analytics.llm import (bpe, language_id, minhash, packing, private_data, repeated_passages, sharding,
+                                  simhash, token_counts, vector_search)
 from permit_analytics.llm.texts import read_table, read_tokenizer
 
 # One document in HELD_OUT_FOLDS is kept from training, so that the accuracy of the predictions can be measured.
@@ -46,3 +47,47 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                           "component_id")
+
+
+# Every so many vectors, one is searched for.
+QUERY_STEP = 20
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest neighbours of every twentieth vector among all vectors."""
+    return vector_search.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
+def count_edited_tokens(docs: DataFrame) -> DataFrame:
+    """Token counts of documents (doc_id, text, edits) before and after their edits."""
+    return token_counts.count_after_edits(docs, read_tokenizer())
+
+
+def compare_fingerprints(docs: DataFrame) -> DataFrame:
+    """Fingerprints of documents (doc_id, text, edited, next_text) and their likeness to the two other texts'."""
+    marked = minhash.fingerprint_columns(
+        docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
+                    F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "text", "edited", "next_text"),
+        ["text", "edited", "next_text"])
+    return marked.select(
+        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("text")).alias("fingerprint"),
+        F.lower(F.hex("edited")).alias("edited_fingerprint"), minhash.likeness(F.col("text"), F.col("edited")).alias(
+            "near_edited"), minhash.likeness(F.col("text"), F.col("next_text")).alias("near_next"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of near equal size over all documents."""
+    return sharding.shard_by_size(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the spans that rules alone settle, all spans."""
+    found = private_data.find_private_data(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["form"])
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("bigint").alias(f"n_{kind}")
+              for i, kind in enumerate(private_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(private_data.describe(base).cast("binary"), 256).alias("base_sha256"),
+                        private_data.describe(F.col("spans")).alias("spans"))
