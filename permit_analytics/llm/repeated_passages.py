@@ -107,10 +107,13 @@ def _suffixes(doc_ids: list[int], keys: list[int], words: list[np.ndarray], wind
     starts, stops = _runs(np.diff(at) != 1, np.diff(row) != 0, np.diff(lead) != 0, np.diff(settled))
     # Half of a label is enough: the whole hash of the phrase stands beside it.
     short = (labels >> np.uint64(32)).astype("<u4")
+    # Settled rows need no group, so they are spread over all tasks.
+    spread = _mixed(owner[row].view(np.uint64) * np.uint64(_BASE) + at.astype(np.uint64))
+    group = np.where(settled, spread, phrases[lead]).view(np.int64)
     for i in range(0, len(starts), 50_000):
         s, e = starts[i:i + 50_000], stops[i:i + 50_000]
         yield pa.RecordBatch.from_arrays([
-            pa.array(phrases[lead[s]].view(np.int64)), pa.array(owner[row[s]]), pa.array(key[row[s]]),
+            pa.array(group[s]), pa.array(owner[row[s]]), pa.array(key[row[s]]),
             pa.array(at[s] - first[s]), pa.array(e - s),
             pa.array([None if done else short[a:b].tobytes() for a, b, done in zip(s, e, settled[s])], pa.binary())],
             _FIELDS)
