@@ -58,7 +58,9 @@ def fingerprint_columns(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     def run(batches):
         for batch in batches:
             for part in slices([batch], columns[0]):
-                found = {c: pa.array([signature(t) for t in as_bytes(part, c)], pa.binary()) for c in columns}
+                # Row by row: a text that stands again in one of the next rows is found in the cache.
+                marks = [[signature(t) for t in row] for row in zip(*(as_bytes(part, c) for c in columns))]
+                found = {c: pa.array(m, pa.binary()) for c, m in zip(columns, zip(*marks))}
                 yield pa.RecordBatch.from_arrays([found.get(c, part.column(c)) for c in names], names)
 
     return docs.mapInArrow(run, StructType([StructField(c, BinaryType()) if c in columns else docs.schema[c]
