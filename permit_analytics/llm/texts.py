@@ -79,19 +79,42 @@ def read_tokenizer(path: str | None = None) -> str:
     return (file / TOKENIZER_FILE if file.is_dir() else file).read_text(encoding="utf-8")
 
 
-@lru_cache(maxsize=1)
-def library_ids(definition: str) -> WordCache:
+class LibraryIds(WordCache):
     """Token ids (little-endian unsigned 32-bit) per white-space-free chunk, by the tokenizers library.
 
-    The word-end vocabulary never joins text across white space, so chunks can be encoded one by one.
+    The word-end vocabulary never joins text across white space, so chunks are encoded by themselves. Those not seen
+    before go to the library as one text, with a NUL between them whose token shows where each ends.
     """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordCache(lambda chunk: np.array(
-        tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes())
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        super().__init__(lambda chunk: self._encode(chunk).tobytes())
+        self.mark_id, = self._encode(b"\0")
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def joined(self, words: list[bytes]) -> bytes:
+        new = [w for w in set(words) if w not in self and len(w) <= CACHED_WORD_BYTES and b"\0" not in w]
+        if len(self) + len(new) > CACHE_WORDS:
+            self.clear()
+        elif new:
+            ids = self._encode(b" \0 ".join(new))
+            ends = [*(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)]
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(new, ends):
+                self[word] = packed[start:end]
+                start = end + 4
+        return super().joined(words)
+
+
+@lru_cache(maxsize=1)
+def library_ids(definition: str) -> LibraryIds:
+    return LibraryIds(definition)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
