@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permit_analytics import config
@@ -107,3 +107,18 @@ def inspection_outcomes_by_type(visits: DataFrame) -> DataFrame:
         F.count_if(is_approved()).alias("approved"),
         F.countDistinct("permit_id").alias("permits"),
     )
+
+
+def inspection_cadence(visits: DataFrame) -> DataFrame:
+    """Days between consecutive visit days of each permit, with the inspection types of both days.
+
+    All dated visits of a permit on one date are one visit day, so repeated rows and visits in both feeds add no gap.
+    """
+    days = visits.where("inspection_date IS NOT NULL").groupBy("permit_id", "inspection_date").agg(
+        F.array_sort(F.collect_set("inspection_type")).alias("types"))
+    order = Window.partitionBy("permit_id").orderBy("inspection_date")
+    gaps = days.select("permit_id", F.lag("inspection_date").over(order).alias("from_date"),
+                       F.col("inspection_date").alias("to_date"), F.lag("types").over(order).alias("from_types"),
+                       F.col("types").alias("to_types")).where("from_date IS NOT NULL")
+    return gaps.select("permit_id", "from_date", "to_date", F.datediff("to_date", "from_date").alias("days_between"),
+                       "from_types", "to_types")

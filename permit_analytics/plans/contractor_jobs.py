@@ -47,7 +47,8 @@ def fastest_adu_builders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contractors with measured ADU permits ranked by recency-weighted days per inspection, fastest first."""
     scores = features.adu_scores(Stages(spark, data_dir).measured)
     score = F.col("adu_performance_score")
-    return global_rank(scores, [score.isNull(), F.coalesce(score, F.lit(0.0)), F.col("license_no")])
+    return global_rank(scores, [score.isNull(), F.coalesce(score, F.lit(0.0)), F.col("license_no")]).withColumn(
+        "rank", F.col("rank").cast("int"))
 
 
 def write_builder_permits(stages: Stages) -> DataFrame:

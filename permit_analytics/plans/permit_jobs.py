@@ -29,6 +29,11 @@ def union_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return Stages(spark, data_dir).visits
 
 
+def inspection_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where construction stalls: the days between consecutive inspection visits of each permit."""
+    return inspections.inspection_cadence(Stages(spark, data_dir).visits)
+
+
 def first_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each permit's earliest inspection visit of any result."""
     return inspections.first_inspection(Stages(spark, data_dir).visits)

@@ -8,6 +8,7 @@ metrics are then computed in one job over the stored predictions.
 from __future__ import annotations
 
 import itertools
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 
 from permit_analytics import config
 from permit_analytics.config import ForestSettings, ParameterGrid
-from permit_analytics.operators import cohorts, evaluation, model
+from permit_analytics.operators import cohorts, evaluation, model, pruning
 from permit_analytics.operators.ranking import global_rank
 from permit_analytics.plans.contractor_jobs import store_training_cohort, write_builder_permits
 from permit_analytics.plans.stages import Stages
 from permit_analytics.session import new_run_folder
-from permit_analytics.sources.sinks import write_table
+from permit_analytics.sources.sinks import write_csv_file, write_table
 
 STAND_IN = "w_avg_time_per_insp"
 CARRIED = (STAND_IN,) + evaluation.BASELINE_METHODS
@@ -103,24 +104,27 @@ def train(inputs_source: DataFrame, settings: ForestSettings, folder: str) -> Ra
     return RankerRun(folder, inputs, predictions, final, settings)
 
 
-_RUNS: dict[tuple, RankerRun] = {}
+def ranker_run(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> RankerRun:
+    """Store the training cohort of ``data_dir``, evaluate the repeats and fit the final forest."""
+    return train(store_training_cohort(Stages(spark, data_dir)), settings or ForestSettings(),
+                 new_run_folder(spark, "ranker"))
 
 
-def ranker_run(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> RankerRun:
-    """Train on the stored training cohort of ``data_dir``; a session reuses its stored run for the same data."""
+def final_forest(spark: SparkSession, data_dir: str,
+                 settings: ForestSettings | None = None) -> RandomForestRegressionModel:
+    """The final forest alone: one fit on the whole training cohort, equal to the one a full run ends with."""
     settings = settings or ForestSettings()
-    key = (spark.sparkContext.applicationId, data_dir, settings)
-    if key not in _RUNS:
-        cohort = store_training_cohort(Stages(spark, data_dir))
-        _RUNS[key] = train(cohort, settings, new_run_folder(spark, "ranker"))
-    return _RUNS[key]
+    inputs = write_table(model_inputs(store_training_cohort(Stages(spark, data_dir))),
+                         f"{new_run_folder(spark, 'final_forest')}/inputs")
+    return model.fit_forest(inputs, settings, settings.seed)
 
 
 def score(scoring: DataFrame, fitted: RandomForestRegressionModel) -> DataFrame:
     """Scoring-cohort rows with the forest's prediction and a gap-free rank, lower being better."""
     predicted = model.predict(fitted, scoring.withColumn(
         "features", F.array(*[F.col(c).cast("double") for c in config.MODEL_FEATURES]))).drop("features")
-    return global_rank(predicted, [F.col("prediction"), F.col("license_no")])
+    return global_rank(predicted, [F.col("prediction"), F.col("license_no")]).withColumn(
+        "rank", F.col("rank").cast("int"))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +186,8 @@ def rank_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring cohort ranked by a stand-in prediction, with registry name and status attached."""
     stages = Stages(spark, data_dir)
     scoring = cohorts.scoring_rows(stages.features).select("license_no", F.col(STAND_IN).alias("prediction"))
-    ranked = global_rank(scoring, [F.col("prediction"), F.col("license_no")])
+    ranked = global_rank(scoring, [F.col("prediction"), F.col("license_no")]).withColumn(
+        "rank", F.col("rank").cast("int"))
     registry = stages.tables.licenses.select("license_no", "business_name", F.col("status").alias("license_status"))
     return ranked.join(registry, "license_no", "left").select("license_no", "prediction", "rank", "business_name",
                                                               "license_status")
@@ -201,19 +206,20 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each of the 24 inputs in the final forest."""
-    return model.feature_importance(spark, ranker_run(spark, data_dir).model)
+    return model.feature_importance(spark, final_forest(spark, data_dir))
 
 
 def score_contractors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ADU performance and rank of every scoring-cohort contractor."""
     stages = Stages(spark, data_dir)
-    return score(cohorts.scoring_rows(stages.features), ranker_run(spark, data_dir).model)
+    return score(cohorts.scoring_rows(stages.features), final_forest(spark, data_dir))
 
 
 def contractor_ranking(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> DataFrame:
     """End to end: features, builder export, stored training cohort, trained ranker and stored ranked list."""
     settings = settings or ForestSettings()
     stages = Stages(spark, data_dir)
+    stages.store_measured()
     folder = new_run_folder(spark, "contractor_ranking")
     stored_features = write_table(stages.features, f"{folder}/contractor_features")
     write_builder_permits(stages)
@@ -226,38 +232,63 @@ def contractor_ranking(spark: SparkSession, data_dir: str, settings: ForestSetti
     return write_table(ranked, f"{folder}/ranked_contractors").orderBy("rank", "license_no")
 
 
+def export_ranked_contractors(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> DataFrame:
+    """The ranked list as one CSV file with a header line, in rank order, and read back from it.
+
+    Each run writes a folder of its own, so a stopped run never leaves half a file in place of a good one.
+    """
+    ranked = contractor_ranking(spark, data_dir, settings)
+    names = F.array_join(F.array_compact("classifications"), ", ")
+    return write_csv_file(ranked.withColumn("classifications", names), ["rank", "license_no"],
+                          new_run_folder(spark, "ranked_contractors_csv"))
+
+
 def select_parameters(spark: SparkSession, data_dir: str, grid: ParameterGrid | None = None) -> DataFrame:
-    """Grid search by mean AP@10 over the repeated holdouts; the winner is refit on the whole cohort."""
+    """Grid search by mean AP@10 over the repeated holdouts; the winner is refit on the whole cohort.
+
+    One forest per repeat is grown as deep and large as the grid asks for, and every setting's predictions are read
+    off it. All settings are then scored together. The refitted forest is stored full-grown beside the chosen setting,
+    which ``pruning.predict_settings`` applies.
+    """
     grid = grid or ParameterGrid()
     folder = new_run_folder(spark, "select_parameters")
-    cohort = store_training_cohort(Stages(spark, data_dir))
-    inputs = write_table(model_inputs(cohort), f"{folder}/inputs")
-    base = grid.settings
+    inputs = write_table(model_inputs(store_training_cohort(Stages(spark, data_dir))), f"{folder}/inputs")
+    base = replace(grid.settings, max_depth=max(grid.max_depth), min_samples_split=1, num_trees=max(grid.num_trees))
     holdout = evaluation.repeated_holdout(inputs, base.repeats, base.test_fraction, base.seed)
     holdout.write.partitionBy("repeat").parquet(f"{folder}/holdout")
     holdout = spark.read.parquet(f"{folder}/holdout")
-    points = list(enumerate(itertools.product(grid.max_depth, grid.min_samples_split, grid.num_trees)))
-    settings_of = {order: replace(base, max_depth=depth, min_samples_split=split, num_trees=trees)
-                   for order, (depth, split, trees) in points}
-    # Every fit of the whole grid goes to one pool, so small fits of different grid points overlap.
-    tasks = [(settings_of[order], repeat, f"{folder}/grid/{order}/repeat={repeat}")
-             for order, _ in points for repeat in range(base.repeats)]
-    _fit_repeats(inputs, holdout, tasks, base.parallel_fits)
-    rows = []
-    for order, (depth, split, trees) in points:
-        scored = _stored_predictions(spark, f"{folder}/grid/{order}")
-        run = RankerRun(folder, inputs, scored, None, settings_of[order])
-        metrics = {r["metric"]: r["value"] for r in run.metrics().collect()}
-        rows.append((depth, split, trees, metrics["map10_forest"],
-                     metrics["rmse_mean_baseline"] - metrics["rmse_test"], order))
-    table = spark.createDataFrame(rows, "max_depth int, min_samples_split int, num_trees int, mean_ap10 double, "
-                                        "rmse_gain double, grid_order int")
-    best = table.orderBy(F.col("mean_ap10").desc(), "grid_order").first()
-    best_rmse = table.orderBy(F.col("rmse_gain").desc(), "grid_order").first()
-    winner = replace(base, max_depth=best["max_depth"], min_samples_split=best["min_samples_split"],
-                     num_trees=best["num_trees"])
-    model.fit_forest(inputs, winner, base.seed).write().save(f"{folder}/model")
-    return table.select(
-        "max_depth", "min_samples_split", "num_trees", "mean_ap10", "rmse_gain",
-        (F.col("grid_order") == best["grid_order"]).alias("chosen"),
-        (F.col("grid_order") == best_rmse["grid_order"]).alias("best_rmse"))
+    points = list(itertools.product(grid.max_depth, grid.min_samples_split, grid.num_trees))
+    partitions = model.fit_partitions(inputs.count())
+
+    def run(repeat: int) -> None:
+        rows = inputs.join(holdout.filter(F.col("repeat") == repeat), "license_no")
+        fitted = model.fit_forest(rows.filter(~F.col("is_test")), base, base.seed + repeat, partitions)
+        fitted.write().save(f"{folder}/forests/{repeat}")
+        trees = pruning.forest_nodes(spark, f"{folder}/forests/{repeat}")
+        pruning.predict_settings(rows.select("license_no", "is_test", "label", "features"), trees, points).drop(
+            "features").write.parquet(f"{folder}/predictions/repeat={repeat}")
+
+    with ThreadPoolExecutor(max_workers=base.parallel_fits) as pool:
+        list(pool.map(run, range(base.repeats)))
+    # Each repeat of each setting is scored as a repeat of its own.
+    scored = spark.read.parquet(f"{folder}/predictions").select(
+        "repeat", "license_no", "is_test", "label", F.posexplode("predictions").alias("grid_order", "prediction"))
+    scored = write_table(scored.withColumn("repeat", F.col("repeat") * len(points) + F.col("grid_order")),
+                         f"{folder}/scored")
+    test_rows = scored.filter("is_test")
+    ap = evaluation.average_precision(evaluation.rank_lists(test_rows, {"forest": F.col("prediction")}, base.k),
+                                      evaluation.relevant_sets(test_rows, base.k), base.k)
+    order = (F.col("repeat") % len(points)).alias("grid_order")
+    figures = ap.groupBy(order).agg(F.avg("ap").alias("mean_ap10")).join(
+        evaluation.rmse_report(scored).groupBy(order).agg(
+            (F.avg("rmse_mean_baseline") - F.avg("rmse_test")).alias("rmse_gain")), "grid_order")
+    # One row per grid point.
+    found = {r["grid_order"]: (r["mean_ap10"], r["rmse_gain"]) for r in figures.collect()}
+    rows = [(*point, *found.get(i, (None, None)), i) for i, point in enumerate(points)]
+    best, best_rmse = (min(range(len(rows)), key=lambda i: (-(rows[i][c] if rows[i][c] is not None else -math.inf), i))
+                       for c in (3, 4))
+    model.fit_forest(inputs, base, base.seed).write().save(f"{folder}/model")
+    table = spark.createDataFrame([(*r[:5], r[5] == best, r[5] == best_rmse) for r in rows],
+                                  "max_depth int, min_samples_split int, num_trees int, mean_ap10 double, "
+                                  "rmse_gain double, chosen boolean, best_rmse boolean")
+    return write_table(table, f"{folder}/table").orderBy("max_depth", "min_samples_split", "num_trees")

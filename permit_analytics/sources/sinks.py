@@ -20,6 +20,20 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return reader.load(path)
 
 
+def write_csv_file(df: DataFrame, order: list[str], path: str) -> DataFrame:
+    """Write a result for people as one CSV file in the given order under a new ``path``; return it as read back.
+
+    Quotes are doubled, as spreadsheets expect, so commas, quotes, backslashes and line breaks stay in their field.
+    Null and empty text are both empty fields and come back as null. One task writes the file: it is meant for final
+    lists that a person reads.
+    """
+    (df.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists")
+     .options(header=True, quote='"', escape='"', nullValue="", emptyValue="", ignoreLeadingWhiteSpace=False,
+              ignoreTrailingWhiteSpace=False).csv(path))
+    return (df.sparkSession.read.schema(df.schema)
+            .options(header=True, quote='"', escape='"', multiLine=True, nullValue="", emptyValue="").csv(path))
+
+
 def write_batched(df: DataFrame, path: str, batch_col: str = "batch_no", fmt: str = "parquet") -> DataFrame:
     """Write ``df`` partitioned by ``batch_col``; each batch written replaces that batch's folder whole.
 
