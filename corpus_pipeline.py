@@ -14,6 +14,15 @@ from permit_analytics.llm.texts import read_table, read_tokenizer
 from permit_analytics.session import new_run_folder
 
 
+def _changed(rows: DataFrame, docs: DataFrame, **values: Column) -> DataFrame:
+    """The documents carried whole in ``row``, with some columns changed, whatever other columns they have."""
+    return rows.select(*[values[c].alias(c) if c in values else F.col(f"row.`{c}`") for c in docs.columns])
+
+
+def _with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
+    return _changed(rows, docs, text=text, n_chars=F.length(text).cast(docs.schema["n_chars"].dataType))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter, null texts included; fill in the language where it is missing.
 
@@ -22,8 +31,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model, docs.columns).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), model, ("row",))
+    return _changed(found.where(F.col("lang_pred") != language_id.UNKNOWN), docs,
+                    lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,24 +43,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
                      "left_anti").select(*docs.columns)
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-
-
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out passages that an earlier document holds. Documents left without a word go; untouched texts keep their
     line breaks."""
-    cut = repeated_passages.remove_repeats(docs, keep=docs.columns).where("n_removed = 0 OR kept != ''")
-    return _with_text(cut, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))).select(*docs.columns)
+    cut = repeated_passages.remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), keep=("row",))
+    return _with_text(cut.where("n_removed = 0 OR kept != ''"), docs,
+                      F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text")))
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind; no document goes."""
-    marked = docs.withColumn("candidates", private_data.candidates(F.coalesce("text", F.lit(""))))
-    model = private_data.train(marked.select("candidates"))
-    spans = F.filter("candidates", model.accepts)
-    return _with_text(marked, private_data.redact(F.col("text"), spans)).select(*docs.columns)
+    marked = docs.select(F.struct("*").alias("row"),
+                         private_data.candidates(F.coalesce("text", F.lit(""))).alias("candidates"))
+    spans = F.filter("candidates", private_data.train(marked.select("candidates")).accepts)
+    return _with_text(marked, docs, private_data.redact(F.col("row.text"), spans))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

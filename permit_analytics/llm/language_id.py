@@ -104,6 +104,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
     """Add lang_pred and score (0 to 1) to the ``keep`` columns of every row; only the text is looked at.
 
     Texts that are null or hold no letter get ``und`` and score 0, as does every text when nothing was learned.
+    Names in ``keep`` must differ from the two results; carry a whole row as one struct where they may clash.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -7,6 +7,8 @@ much, such as one text with very many copies, is subdivided between records.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +62,12 @@ def shard_by_size(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame
         held = sum(sizes[r][0] for r in full)
         pieces = max(1, ranges * held // total)
         drawn = _draw(inside, held, pieces * KEYS_PER_RANGE, seed + 1)
-        splitters = sorted({*splitters, *drawn[KEYS_PER_RANGE // 2::KEYS_PER_RANGE]})
+        # Only texts that fill ranges of their own are cut between records; their edges keep the neighbours whole.
+        texts = Counter(k & ~low for k in drawn)
+        large = {t for t, n in texts.items() if n > KEYS_PER_RANGE}
+        splitters = sorted({*splitters, *large, *(min(t + low + 1, (1 << 63) - 1) for t in large),
+                            *(k if k & ~low in large else k & ~low
+                              for k in drawn[KEYS_PER_RANGE // 2::KEYS_PER_RANGE])})
         sizes = _sizes(rows, splitters)
     # Each range goes to the shard in whose share of the total its middle lies.
     placed, before, slots = [], 0, [0] * shards
