@@ -30,7 +30,7 @@ from permit_analytics.llm.texts import as_bytes, slices, word_hashes
 WINDOW_WORDS = 50
 PHRASE_WORDS = 8
 # Words of text whose suffixes are compared before they leave a task, and suffixes joined per step after that.
-TASK_WORDS = 3_000_000
+TASK_WORDS = 1_000_000
 # Low bits that hold a position while phrases compete for the smallest hash.
 POSITION_BITS = 26
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_BYTES = 8 << 20
 # Cached words of one Python worker, and the longest word worth caching.
 CACHE_WORDS, CACHED_WORD_BYTES = 1_000_000, 64
+# Fingerprints are quick to compute again, so fewer are kept.
+CACHE_HASHES = 200_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -44,14 +46,14 @@ def as_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 class WordCache(dict):
     """Maps a word to a computed value and forgets everything when full, so memory stays bounded."""
 
-    def __init__(self, compute: Callable[[bytes], bytes]):
+    def __init__(self, compute: Callable[[bytes], bytes], limit: int = CACHE_WORDS):
         super().__init__()
-        self.compute = compute
+        self.compute, self.limit = compute, limit
 
     def __missing__(self, word: bytes) -> bytes:
         value = self.compute(word)
         if len(word) <= CACHED_WORD_BYTES:
-            if len(self) >= CACHE_WORDS:
+            if len(self) >= self.limit:
                 self.clear()
             self[word] = value
         return value
@@ -62,7 +64,7 @@ class WordCache(dict):
 
 @lru_cache(maxsize=1)
 def _word_hashes() -> WordCache:
-    return WordCache(lambda word: xxhash.xxh64_digest(word))
+    return WordCache(xxhash.xxh64_digest, CACHE_HASHES)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -100,7 +102,7 @@ class LibraryIds(WordCache):
 
     def joined(self, words: list[bytes]) -> bytes:
         new = [w for w in set(words) if w not in self and len(w) <= CACHED_WORD_BYTES and b"\0" not in w]
-        if len(self) + len(new) > CACHE_WORDS:
+        if len(self) + len(new) > self.limit:
             self.clear()
         elif new:
             ids = self._encode(b" \0 ".join(new))
