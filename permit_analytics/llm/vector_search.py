@@ -3,17 +3,20 @@
 The tree is fitted on a bounded sample, and every vector is filed under its leaf. A query walks the tree best bin
 first: a priority queue holds the branches seen so far, and the most promising one is opened next. How many leaves a
 query visits is calibrated on sampled queries, whose true neighbours are known: visits are widened until the wanted
-recall is reached. Queries and vectors then meet leaf by leaf in Spark; a leaf with very many vectors is dealt to as
-many tasks as it needs.
+recall is reached. Neighbouring leaves form blocks, in which queries and vectors meet in Spark: a query goes once to each block
+that holds leaves it visits, and leaves with its best vectors of all of them. A leaf with very many vectors is dealt to
+as many blocks as it needs.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +27,12 @@ RECALL = 0.97
 # Vectors that the tree is fitted on and queries that the visits are calibrated on, at most.
 SAMPLE_VECTORS, SAMPLE_QUERIES = 50_000, 400
 BRANCHES = 8
-# Sampled vectors below which a node stays a leaf, and vectors of one leaf searched together.
-LEAF_SAMPLE, BLOCK_ROWS = 256, 20_000
+# Sampled vectors below which a node stays a leaf.
+LEAF_SAMPLE = 256
+# Vectors of one block at most, and blocks at least, so that small tables are searched in parallel too.
+BLOCK_ROWS, LEAST_BLOCKS = 50_000, 16
+# Queries and vectors multiplied at once.
+QUERY_SLICE, ROW_SLICE = 1024, 2048
 
 
 class VectorTree:
@@ -108,16 +115,68 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _best(rows: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, rough: np.ndarray,
-          k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and exact scores of the best rows. The matrix product only narrows the choice: its rounding depends on a
-    row's place, and equal vectors must score the same."""
-    cut = np.partition(rough, -k - 1)[-k - 1] if len(rough) > k + 1 else -np.inf
-    near = np.flatnonzero(rough >= cut - 1e-9 * (1 + abs(cut)) if np.isfinite(cut) else ids != own)
-    near = near[ids[near] != own]
-    scores = (rows[near] * query).sum(axis=1)
-    order = np.lexsort((ids[near], -scores))[:k]
-    return ids[near][order], scores[order]
+def place_leaves(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """The first block of each leaf and the number of blocks it is dealt to; small neighbouring leaves share one."""
+    most = min(BLOCK_ROWS, -(-sum(sizes.values()) // LEAST_BLOCKS))
+    places, block, filled = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if filled and filled + size > most:
+            block, filled = block + 1, 0
+        parts = -(-size // most)
+        places[leaf] = block, parts
+        block, filled = (block, filled + size) if parts == 1 else (block + parts, 0)
+    return places
+
+
+class Block:
+    """The vectors of one block by leaf, searched for many queries at once."""
+
+    def __init__(self, leaves: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int):
+        # Equal vectors score the same and ties go to smaller ids, so k + 1 of them are all that a query can need.
+        _, vector = np.unique(rows + 0.0, axis=0, return_inverse=True)
+        order = np.lexsort((ids, vector, leaves))
+        repeated = (np.diff(leaves[order]) == 0) & (np.diff(vector[order]) == 0) & (np.diff(ids[order]) == 0)
+        order = order[np.concatenate([[True], ~repeated])]
+        place = np.arange(len(order))
+        starts = np.concatenate([[True], (np.diff(leaves[order]) != 0) | (np.diff(vector[order]) != 0)])
+        order = order[place - np.maximum.accumulate(np.where(starts, place, 0)) <= k]
+        self.leaves, self.ids, self.rows, self.k = leaves[order], ids[order], rows[order], k
+
+    def search(self, own: np.ndarray, queries: np.ndarray, asked: np.ndarray,
+               leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query ids, vector ids and scores of the best vectors; query ``asked[i]`` visits leaf ``leaves[i]``.
+
+        Matrix products only narrow the choice: their rounding depends on a row's place, and equal vectors must score
+        the same.
+        """
+        k, found = self.k, [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        best = np.full((len(own), k), -np.inf)
+        order = np.argsort(leaves, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(leaves[order])) + 1):
+            at, (start, end) = asked[group], np.searchsorted(self.leaves, [leaves[group[0]], leaves[group[0]] + 1])
+            for i in range(start, end, ROW_SLICE):
+                j = min(i + ROW_SLICE, end)
+                rough = queries[at] @ self.rows[i:j].T
+                rough[self.ids[i:j] == own[at, None]] = -np.inf
+                top = np.concatenate([best[at], rough], axis=1)
+                best[at] = np.partition(top, -k, axis=1)[:, -k:]
+                query, row = np.nonzero((rough >= _floor(best[at])) & (rough > -np.inf))
+                found.append((at[query], i + row, rough[query, row]))
+        query, row, rough = (np.concatenate(x) for x in zip(*found))
+        near = rough >= _floor(best)[query, 0]
+        query, row = query[near], row[near]
+        scores = np.concatenate([(self.rows[row[i:i + 65536]] * queries[query[i:i + 65536]]).sum(axis=1)
+                                 for i in range(0, max(len(row), 1), 65536)])
+        order = np.lexsort((self.ids[row], -scores, query))
+        query, row, scores = query[order], row[order], scores[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return own[query[kept]], self.ids[row[kept]], scores[kept]
+
+
+def _floor(best: np.ndarray) -> np.ndarray:
+    """The score from which on a vector may be among the best of each query, with room for rounding."""
+    least = best.min(axis=1, keepdims=True)
+    return np.where(np.isfinite(least), least - 1e-9 * (1 + np.abs(least)), -np.inf)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, recall: float = RECALL,
@@ -150,65 +209,65 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
 
     kind = rows.schema["embedding"].dataType.simpleString()
     filed = rows.mapInArrow(file, f"vec_id bigint, embedding {kind}, is_query boolean, leaf int").checkpoint()
-    # One row per leaf: how many blocks its vectors fill.
-    blocks = filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).collect()
-    block_count = {r["leaf"]: r["blocks"] for r in blocks}
-    per_leaf = F.create_map(*[F.lit(x) for pair in block_count.items() for x in pair])
-    stored = filed.select("leaf", F.pmod(F.xxhash64("vec_id"), per_leaf[F.col("leaf")]).cast("int").alias("block"),
-                          F.lit(False).alias("asks"), "vec_id", "embedding")
+    # One row per leaf; the tree has a bounded number of them.
+    places = place_leaves({r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()})
+    blocks = max(first + parts for first, parts in places.values())
+    placed = rows.sparkSession.createDataFrame([(leaf, *place) for leaf, place in places.items()],
+                                               "leaf int, first int, parts int")
+    block = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
+    stored = filed.join(F.broadcast(placed), "leaf").select(
+        block.alias("block"), F.lit(False).alias("asks"), F.array("leaf").alias("leaves"), "vec_id", "embedding")
 
     def walk(batches):
         for batch in batches:
-            ids, queries = batch.column("vec_id").to_numpy(), _matrix(batch.column("embedding"))
-            for i in range(0, len(ids), 256):
-                at, leaves, parts = [], [], []
-                for j, query in enumerate(queries[i:i + 256], i):
-                    seen = 0
-                    for leaf in shared.value.visit(query):
-                        if seen == visits:
-                            break
-                        seen += 1
-                        for block in range(block_count.get(leaf, 0)):
-                            at.append(j)
-                            leaves.append(leaf)
-                            parts.append(block)
+            queries = _matrix(batch.column("embedding"))
+            for i in range(0, len(queries), QUERY_SLICE):
+                at, where, leaves = [], [], []
+                for j, query in enumerate(queries[i:i + QUERY_SLICE], i):
+                    by_block: dict[int, list[int]] = {}
+                    for leaf in islice(shared.value.visit(query), visits):
+                        first, parts = places.get(leaf, (0, 0))
+                        for number in range(first, first + parts):
+                            by_block.setdefault(number, []).append(leaf)
+                    at += [j] * len(by_block)
+                    where += by_block
+                    leaves += by_block.values()
                 took = pa.array(at, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaves, pa.int32()), pa.array(parts, pa.int32()), pa.array([True] * len(at), pa.bool_()),
-                     batch.column("vec_id").take(took), batch.column("embedding").take(took)],
-                    ["leaf", "block", "asks", "vec_id", "embedding"])
+                    [pa.array(where, pa.int32()), pa.array([True] * len(at), pa.bool_()),
+                     pa.array(leaves, pa.list_(pa.int32())), batch.column("vec_id").take(took),
+                     batch.column("embedding").take(took)], ["block", "asks", "leaves", "vec_id", "embedding"])
 
-    layout = f"leaf int, block int, asks boolean, vec_id bigint, embedding {kind}"
+    layout = f"block int, asks boolean, leaves array<int>, vec_id bigint, embedding {kind}"
     asked = filed.where("is_query").select("vec_id", "embedding").mapInArrow(walk, layout)
 
     def search(batches):
-        place, ids, held = None, [], []
+        place, held, block = None, [], None
         for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64)
-                             for c in ("leaf", "block", "asks")])
-            bounds = np.concatenate([[0], np.flatnonzero(np.diff(keys).any(axis=0)) + 1, [batch.num_rows]])
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                leaf, block, asks = keys[:, start].tolist()
+            numbers, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "asks"))
+            cuts = np.flatnonzero((np.diff(numbers) != 0) | (asks[1:] != asks[:-1])) + 1
+            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
                 part = batch.slice(start, end - start)
-                part_ids, part_rows = part.column("vec_id").to_numpy(), _matrix(part.column("embedding"))
-                if not asks:
-                    if place != (leaf, block):
-                        place, ids, held = (leaf, block), [], []
-                    ids.append(part_ids)
-                    held.append(part_rows)
-                elif place == (leaf, block):
-                    ids, held = [np.concatenate(ids)], [np.concatenate(held)]
-                    for i in range(0, len(part_ids), 64):
-                        rough = part_rows[i:i + 64] @ held[0].T
-                        found = [(own, *_best(held[0], ids[0], query, own, r, k))
-                                 for own, query, r in zip(part_ids[i:i + 64], part_rows[i:i + 64], rough)]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found])),
-                             pa.array(np.concatenate([f[1] for f in found])),
-                             pa.array(np.concatenate([f[2] for f in found]))], ["query_id", "vec_id", "score"])
-
-    met = (stored.unionByName(asked).repartition("leaf", "block")
-           .sortWithinPartitions("leaf", "block", "asks").mapInArrow(search, result))
+                if numbers[start] != place:
+                    place, held, block = numbers[start], [], None
+                if not asks[start]:
+                    held.append((part.column("leaves").flatten().to_numpy(), part.column("vec_id").to_numpy(),
+                                 _matrix(part.column("embedding"))))
+                    continue
+                if block is None:
+                    if not held:  # no vector of the leaf was dealt to this block
+                        continue
+                    block, held = Block(*(np.concatenate(x) for x in zip(*held)), k), []
+                for i in range(0, part.num_rows, QUERY_SLICE):
+                    some = part.slice(i, QUERY_SLICE)
+                    leaves = some.column("leaves")
+                    asked_by = np.repeat(np.arange(some.num_rows), pc.list_value_length(leaves).to_numpy())
+                    found = block.search(some.column("vec_id").to_numpy(), _matrix(some.column("embedding")), asked_by,
+                                         leaves.flatten().to_numpy())
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+
+    met = (stored.unionByName(asked).repartition(blocks, "block")
+           .sortWithinPartitions("block", "asks").mapInArrow(search, result))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (met.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
