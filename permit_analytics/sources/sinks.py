@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from permit_analytics.sources.tables import CSV_OPTIONS
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to a new ``path`` (never over existing files) and return the table read back from it.
 
     Reading back cuts the lineage: later stages start from the stored files, not from a recomputation.
     """
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer, reader = df.write.mode("errorifexists").format(fmt), df.sparkSession.read.format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        # Null is an empty field, empty text a quoted one.
+        writer = writer.options(**CSV_OPTIONS | {"nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+                                                 "ignoreTrailingWhiteSpace": "false"})
+        reader = reader.options(**CSV_OPTIONS).schema(df.schema)
     writer.save(path)
-    reader = df.sparkSession.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true").schema(df.schema)
     return reader.load(path)
 
 

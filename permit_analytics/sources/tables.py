@@ -7,11 +7,16 @@ instead of failing the read. Parquet is the preferred format; CSV files are read
 from __future__ import annotations
 
 import os
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from permit_analytics import config
+from permit_analytics.functions.text import parse_inspection_date
+
 S, L, I, D, DATE, TS = (T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.DateType(),
                         T.TimestampNTZType())
 
@@ -59,12 +64,28 @@ SCHEMAS: dict[str, T.StructType] = {
     "crawl_pages": CRAWL_PAGES,
 }
 
-# Alternative names of columns in files written by older tools, mapped to ours.
+# Column headers of the published and scraped files, mapped to our names.
 ALIASES: dict[str, dict[str, str]] = {
+    "permits": {
+        "PCIS Permit #": "permit_id", "License #": "license_no", "Permit Type": "permit_type",
+        "Permit Sub-Type": "permit_sub_type", "Status": "status", "Issue Date": "issue_date",
+        "Status Date": "status_date", "Work Description": "work_description", "Valuation": "valuation",
+    },
+    "inspections": {
+        "PERMIT": "permit_ref", "Inspection Date": "inspection_date", "Inspection Type": "inspection_type",
+        "Inspection Result": "inspection_result",
+    },
+    "inspection_requests": {"permit_ID": "permit_id"},
+    "full_descriptions": {"permit_ID": "permit_id"},
+    "profiles": dict(config.ATTRIBUTE_KEYS + config.ACTIVITY_LABELS),
     "listings": {"index": "listing_no", "_c0": "listing_no", "": "listing_no"},
     "licenses": {"LicenseNumber": "license_no"},
 }
 
+# Quotes are doubled inside quoted text, which may hold commas and line breaks. An empty field is null and a quoted one is
+# empty text; that takes a mark for null that no text holds.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\0", "emptyValue": ""}
+
 
 def _fit(source: Column, source_type: T.DataType | None, target: T.DataType) -> Column:
     if source_type is None:
@@ -81,6 +102,8 @@ def _fit(source: Column, source_type: T.DataType | None, target: T.DataType) ->
         as_double = source.try_cast(T.DoubleType())
         whole = F.when(as_double == F.floor(as_double), as_double)
         return F.coalesce(source.try_cast(target), whole.try_cast(target))
+    if isinstance(target, T.DateType) and isinstance(source_type, T.StringType):
+        return F.coalesce(source.try_cast(target), parse_inspection_date(source))
     return source.try_cast(target)
 
 
@@ -114,12 +137,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str |
                aliases: dict[str, str] | None = None, **options: str) -> DataFrame:
     """Scan one table with a declared schema. CSV is read as text with a header and cast column by column."""
     kind = _format_of(path, fmt)
-    if kind == "csv":
-        reader = spark.read.options(header="true", escape='"', multiLine="true", **options)
-        df = reader.csv(path)
-    else:
-        df = spark.read.options(**options).format(kind).load(path)
-    return conform(df, schema, aliases)
+    return conform(_load(spark, path, kind, options), schema, aliases)
+
+
+def _load(spark: SparkSession, path: str, kind: str, options: dict[str, str]) -> DataFrame:
+    return spark.read.options(**((CSV_OPTIONS if kind == "csv" else {}) | options)).format(kind).load(path)
 
 
 def read_shards(spark: SparkSession, pattern: str, schema: T.StructType, shard_col: str = "shard_no",
@@ -127,21 +149,24 @@ def read_shards(spark: SparkSession, pattern: str, schema: T.StructType, shard_c
                 **options: str) -> DataFrame:
     """Read numbered shard files (``profiles_0.csv`` ... ``profiles_12.csv``) as one table.
 
-    ``shard_col`` is the last number in each file's name, taken from the scan's file metadata, so shards can be
-    listed by a glob in any order. ``row_col`` is the row index that the writing tool put in an unnamed first
-    column (``_c0`` or an empty header); a file without one leaves it null.
+    ``shard_col`` is the last number in each file's name, so shards can be listed by a glob in any order.
+    ``row_col`` is the row index that the writing tool put in an unnamed first column (``_c0`` or an empty header); a
+    file without one leaves it null. Each file is bound by its own header, so shards may differ in their columns.
     """
     kind = _format_of(pattern, fmt)
-    if kind == "csv":
-        raw = spark.read.options(header="true", escape='"', multiLine="true", **options).csv(pattern)
-    else:
-        raw = spark.read.options(**options).format(kind).load(pattern)
-    shard = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)(?!.*\d)", 1).try_cast(T.IntegerType())
-    names = set(raw.columns)
-    index = next((c for c in ("_c0", "", "Unnamed: 0") if c in names), None)
-    tagged = raw.withColumn("_shard", shard)
-    shard_aliases = {"_shard": shard_col, **({index: row_col} if index is not None else {}), **(aliases or {})}
-    return conform(tagged, schema, shard_aliases)
+    # Names alone are read here, not the files' contents; there is one row per shard.
+    paths = [row.path for row in spark.read.format("binaryFile").load(pattern).select("path").orderBy("path").collect()]
+    if not paths:
+        raise FileNotFoundError(pattern)
+
+    def read(path: str) -> DataFrame:
+        shard = re.findall(r"\d+", path.rsplit("/", 1)[-1])
+        tagged = _load(spark, path, kind, options).withColumn("_shard", F.lit(int(shard[-1]) if shard else None))
+        index = next((c for c in ("_c0", "", "Unnamed: 0") if c in tagged.columns), None)
+        return conform(tagged, schema, {"_shard": shard_col, **({index: row_col} if index is not None else {}),
+                                        **(aliases or {})})
+
+    return reduce(DataFrame.unionByName, map(read, paths))
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from permit_analytics.plans import scans
 from permit_analytics.sources import tables as T
+from permit_analytics.sources.sinks import write_table
 from tests.conftest import data_root
 
 
@@ -31,6 +33,33 @@ def test_shards_without_an_index_leave_the_row_number_null(spark, scratch_dir):
     assert [tuple(r) for r in df.collect()] == [(3, None, "18016-10000-00002", "New ADU, detached")]
 
 
+def test_shards_with_different_headers_are_bound_by_name(spark, scratch_dir):
+    # Made-up directory shards; the second has one more column before the licence.
+    _write(scratch_dir, "details0.csv", ",License #,rate,Home Additions,< $5k\n0,11,4.5,12 projects,1 project\n")
+    _write(scratch_dir, "details1.csv", ',link,License #,rate,Home Additions\n0,"/contractor/a, b",12,5,\n')
+    df = T.read_shards(spark, os.path.join(scratch_dir, "details*.csv"), T.PROFILES, aliases=T.ALIASES["profiles"])
+    rows = sorted((r.shard_no, r.row_no, r.license_no, r.rate, r.home_additions, r.cost_under_5k) for r in df.collect())
+    assert rows == [(0, 0, 11, 4.5, "12 projects", "1 project"), (1, 0, 12, 5.0, None, None)]
+
+
+def test_published_permit_files_are_read_by_their_headers(spark, scratch_dir):
+    # Made-up permits in the column order and date style of the published file.
+    _write(scratch_dir, "permits.csv", "Status,PCIS Permit #,License #,Issue Date,Status Date,Work Description\n"
+           'Issued,18010-10000-00001,77,03/09/2018,2019-01-02,"New ""ADU"",\ndetached"\n'
+           'Issued,18010-10000-00002,,,13/45/2018,""\n')
+    rows = T.Tables(spark, scratch_dir, "csv").permits.orderBy("permit_id").select(
+        "permit_id", "license_no", "issue_date", "status_date", "work_description").collect()
+    assert [tuple(r) for r in rows] == [
+        ("18010-10000-00001", 77, dt.date(2018, 3, 9), dt.date(2019, 1, 2), 'New "ADU",\ndetached'),
+        ("18010-10000-00002", None, None, None, "")]
+
+
+def test_csv_tables_keep_quotes_breaks_and_the_difference_of_null_and_empty(spark, scratch_dir):
+    rows = [(1, 'Smith "Bob", Inc\\'), (2, ""), (3, None), (4, " two\nlines ")]
+    table = write_table(spark.createDataFrame(rows, "id int, name string"), os.path.join(scratch_dir, "t"), "csv")
+    assert sorted(tuple(r) for r in table.collect()) == rows
+
+
 def test_scan_inspections_keeps_every_row_and_the_declared_types(spark):
     folder = os.path.join(data_root(), "odd")
     df = scans.scan_inspections(spark, folder)
