@@ -169,6 +169,21 @@ def extract_full_descriptions(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("has_description")).select("page_id", "permit_id", "full_description")
 
 
+def replace_by_newest(stored: DataFrame, extracted: DataFrame, fetched: DataFrame, key: str) -> DataFrame:
+    """``stored`` with all rows of each extracted key replaced by those of one page: the page fetched last among the
+    pages that hold rows for the key, ties going to the larger page_id.
+
+    ``fetched`` has one row per page (page_id, fetched_at). Rows without a key change nothing. New columns that
+    ``stored`` lacks are dropped, and columns that the pages don't give are null.
+    """
+    offered = extracted.filter(F.col(key).isNotNull())
+    newest = (offered.select(key, "page_id").distinct().join(fetched, "page_id")
+              .groupBy(key).agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")))
+    taken = offered.join(newest, [key, "page_id"], "left_semi")
+    return (stored.join(newest, key, "left_anti").select(*stored.columns)
+            .unionByName(taken.select(*[c for c in stored.columns if c in taken.columns]), allowMissingColumns=True))
+
+
 def permit_page_outcomes(parsed: DataFrame) -> DataFrame:
     """Per permit page: history row counts, whether it has a description, and 'no_table' when it has no table."""
     return parsed.select(

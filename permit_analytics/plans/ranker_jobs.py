@@ -11,6 +11,8 @@ import itertools
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from datetime import date
+from functools import reduce
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,7 @@ from permit_analytics.sources.sinks import write_csv_file, write_table
 
 STAND_IN = "w_avg_time_per_insp"
 CARRIED = (STAND_IN,) + evaluation.BASELINE_METHODS
+BACKTEST_CUTOFFS = (date(2018, 1, 1), date(2019, 1, 1), date(2020, 1, 1))
 
 
 def model_inputs(cohort: DataFrame) -> DataFrame:
@@ -243,6 +246,46 @@ def export_ranked_contractors(spark: SparkSession, data_dir: str, settings: Fore
                           new_run_folder(spark, "ranked_contractors_csv"))
 
 
+def backtest_ranking(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> DataFrame:
+    """How well a forest trained on permits finished before a date ranks contractors who built their first ADU later.
+
+    One row per cutoff. Figures are null where there is nobody to test on, those of the forest also where there is
+    nobody to train on.
+    """
+    settings = settings or ForestSettings()
+    measured, folder = Stages(spark, data_dir).store_measured(), new_run_folder(spark, "backtest_ranking")
+    rows = write_table(reduce(DataFrame.unionByName, [
+        cohorts.backtest_rows(measured, cutoff).withColumn("repeat", F.lit(i))
+        for i, cutoff in enumerate(BACKTEST_CUTOFFS)]), f"{folder}/cohorts")
+    scored = []
+    for i in range(len(BACKTEST_CUTOFFS)):
+        known = rows.filter(F.col("repeat") == i)
+        train_rows = known.filter(~F.col("is_test"))
+        scored.append(known.withColumn("prediction", F.lit(None).cast("double")) if train_rows.isEmpty() else
+                      model.predict(model.fit_forest(train_rows, settings, settings.seed), known))
+    return backtest_report(write_table(reduce(DataFrame.unionByName, scored).drop("features"), f"{folder}/scored"),
+                           settings.k)
+
+
+def backtest_report(scored: DataFrame, k: int) -> DataFrame:
+    """AP@k of the predictions and of plain experience, and RMSE, per cutoff; ``repeat`` is the cutoff's number."""
+    test_rows = scored.filter("is_test")
+    lists = evaluation.rank_lists(test_rows, {"forest": F.col("prediction"),
+                                              "experience": -F.col("experience").cast("double")}, k)
+    ap = (evaluation.average_precision(lists, evaluation.relevant_sets(test_rows, k), k)
+          .groupBy("repeat").pivot("method", ["forest", "experience"]).agg(F.first("ap")))
+    sizes = scored.groupBy("repeat").agg(F.count_if(~F.col("is_test")).alias("n_train"),
+                                         F.count_if("is_test").alias("n_test"))
+    cutoffs = scored.sparkSession.createDataFrame(list(enumerate(BACKTEST_CUTOFFS)), "repeat int, cutoff date")
+    joined = reduce(lambda left, right: left.join(right, "repeat", "left"),
+                    [sizes, ap, evaluation.rmse_report(scored)], cutoffs)
+    return joined.select("cutoff", F.coalesce("n_train", F.lit(0).cast("bigint")).alias("n_train"),
+                         F.coalesce("n_test", F.lit(0).cast("bigint")).alias("n_test"),
+                         F.when(F.col("n_train") > 0, F.col("forest")).alias("ap_at_10"),
+                         F.col("experience").alias("ap_at_10_experience"), F.col("rmse_test").alias("rmse"),
+                         "rmse_mean_baseline")
+
+
 def select_parameters(spark: SparkSession, data_dir: str, grid: ParameterGrid | None = None) -> DataFrame:
     """Grid search by mean AP@10 over the repeated holdouts; the winner is refit on the whole cohort.
 

@@ -201,6 +201,10 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.path(name), SCHEMAS[name], self.fmt, ALIASES.get(name))
         return self._cache[name]
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Use ``rows`` instead of the stored table from now on."""
+        self._cache[name] = conform(rows, SCHEMAS[name])
+
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         return read_stream(self.spark, self.path(name), SCHEMAS[name], max_files_per_trigger, self.fmt)
 

@@ -1,9 +1,14 @@
-"""Streaming versions of the inspection summaries, permit tagging, page extraction and contractor features."""
+"""Streaming versions of the inspection summaries, permit tagging, page extraction and contractor features.
+
+Each job keeps its state and results in one folder. Given the same ``folder`` again, it goes on where it stopped;
+without one it starts afresh.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from permit_analytics.operators import extract, features, inspections, permits
 from permit_analytics.plans.stages import Stages
@@ -79,11 +84,35 @@ def _envelope(permit_rows: DataFrame | None, visit_rows: DataFrame | None, templ
                              visit_part.alias("visit"))
 
 
+# Hash buckets of the stored stream state; a micro-batch reads only the buckets of the keys it touches.
+STATE_BUCKETS = 64
+
+
+def _append_bucketed(rows: DataFrame, key: str, table: str, epoch: int) -> None:
+    """Store one micro-batch's rows by hash bucket of ``key``; a replayed batch replaces its rows whole."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(STATE_BUCKETS)).cast("int")
+    # Rebalancing keeps a bucket in few files, yet splits one that a single licence fills.
+    (rows.withColumn("bucket", bucket).hint("rebalance", F.col("bucket")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{table}/epoch={epoch}"))
+
+
+def _read_bucketed(keys: DataFrame, key: str, table: str, schema: T.StructType, epoch: int) -> DataFrame:
+    """Rows stored up to ``epoch`` for the given distinct keys, read from those keys' buckets alone."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(STATE_BUCKETS)).cast("int")
+    touched = [r[0] for r in keys.select(bucket).distinct().collect()]  # at most STATE_BUCKETS numbers
+    layout = T.StructType([*schema.fields, T.StructField("epoch", T.IntegerType()),
+                           T.StructField("bucket", T.IntegerType())])
+    stored = keys.sparkSession.read.schema(layout).parquet(table)
+    return (stored.filter(F.col("bucket").isin(touched) & (F.col("epoch") <= epoch))
+            .join(keys, key, "left_semi").select(*schema.names, "epoch"))
+
+
 def contractor_features_stream(tables: Tables, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The contractor feature table kept current as permits and inspection visits arrive.
 
-    Arriving rows are stored per micro-batch; the licences they touch are recomputed from everything stored so
-    far with the batch operators, and licences that stop qualifying are written as deletions.
+    Whether and how a permit is measured depends on the rows of its permit id alone. Each micro-batch therefore
+    measures the ids it touches again and stores them as a new version; the licences of those ids are then rolled up
+    from the newest version of each of their permits. Licences that stop qualifying are written as deletions.
     """
     spark = tables.spark
     permit_stream = tables.stream("permits", max_files_per_trigger)
@@ -92,27 +121,31 @@ def contractor_features_stream(tables: Tables, folder: str, max_files_per_trigge
     v_type = visit_rows.select(F.struct(*VISIT_FIELDS).alias("s")).schema["s"].dataType
     arriving = _envelope(permit_stream, None, p_type, v_type).unionByName(_envelope(None, visit_rows, p_type, v_type))
     directory = Stages(spark, tables.folder).directory
-    stored_permits, stored_visits = f"{folder}/permits", f"{folder}/visits"
+    stored_permits, stored_visits, stored_measured = (f"{folder}/{t}" for t in ("permits", "visits", "measured"))
     changes = f"{folder}/changes"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        new_permits = batch.filter(F.col("kind") == "permit").select("permit.*")
+        new_permits = permits.in_scope(batch.filter(F.col("kind") == "permit").select("permit.*"))
         new_visits = batch.filter(F.col("kind") == "visit").select("visit.*")
-        write_epoch(new_permits, stored_permits, epoch)
-        write_epoch(new_visits, stored_visits, epoch)
-        upto = F.col("epoch") <= epoch
-        all_permits = spark.read.parquet(stored_permits).filter(upto).drop("epoch")
-        all_visits = spark.read.parquet(stored_visits).filter(upto).drop("epoch")
-        touched_ids = new_permits.select("permit_id").unionByName(new_visits.select("permit_id")).distinct()
-        licences = (all_permits.join(touched_ids, "permit_id", "left_semi").select("license_no")
-                    .filter(F.col("license_no").isNotNull()).distinct())
-        licence_permits = all_permits.join(licences, "license_no", "left_semi")
-        same_ids = all_permits.join(licence_permits.select("permit_id").distinct(), "permit_id", "left_semi")
-        tagged = permits.tag_permits(same_ids, tables.full_descriptions).join(licences, "license_no", "left_semi")
-        visits = all_visits.join(tagged.select("permit_id").distinct(), "permit_id", "left_semi")
+        _append_bucketed(new_permits, "permit_id", stored_permits, epoch)
+        _append_bucketed(new_visits, "permit_id", stored_visits, epoch)
+        ids = (new_permits.select("permit_id").unionByName(new_visits.select("permit_id"))
+               .filter(F.col("permit_id").isNotNull()).distinct())
+        tagged = permits.tag_permits(_read_bucketed(ids, "permit_id", stored_permits, p_type, epoch).drop("epoch"),
+                                     tables.full_descriptions)
+        visits = _read_bucketed(ids, "permit_id", stored_visits, v_type, epoch).drop("epoch")
         measured = Stages.measured_from(tagged, visits)
-        current = features.contractor_features(measured, directory)
+        # One bare row per permit and licence replaces older versions also where no row is measured any longer.
+        versions = (tagged.select("permit_id", "license_no").distinct().withColumn("is_measured", F.lit(False))
+                    .unionByName(measured.withColumn("is_measured", F.lit(True)), allowMissingColumns=True))
+        _append_bucketed(versions, "license_no", stored_measured, epoch)
+        written = spark.read.schema(versions.schema).parquet(f"{stored_measured}/epoch={epoch}")
+        licences = written.select("license_no").distinct()
+        stored = _read_bucketed(licences, "license_no", stored_measured, versions.schema, epoch)
+        newest = stored.groupBy("permit_id", "license_no").agg(F.max("epoch").alias("epoch"))
+        standing = stored.filter("is_measured").join(newest, ["permit_id", "license_no", "epoch"], "left_semi")
+        current = features.contractor_features(standing, directory)
         gone = licences.join(current, "license_no", "left_anti")
         rows = (current.withColumn("deleted", F.lit(False))
                 .unionByName(gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True))
@@ -124,35 +157,31 @@ def contractor_features_stream(tables: Tables, folder: str, max_files_per_trigge
     return latest(spark, changes, ["license_no"], columns).filter(~F.col("deleted")).drop("deleted")
 
 
-def _folder(spark: SparkSession, job: str) -> str:
-    return new_run_folder(spark, job)
-
-
-def stream_approved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_approved_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Approved-inspection counts per permit, kept current while both feeds stream in."""
-    return approved_counts(Tables(spark, data_dir), _folder(spark, "stream_approved_counts"))
+    return approved_counts(Tables(spark, data_dir), folder or new_run_folder(spark, "stream_approved_counts"))
 
 
-def stream_first_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_inspection(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each permit's earliest inspection visit, kept current as visits stream in."""
-    return first_visits(Tables(spark, data_dir), _folder(spark, "stream_first_inspection"))
+    return first_visits(Tables(spark, data_dir), folder or new_run_folder(spark, "stream_first_inspection"))
 
 
-def stream_daily_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_inspections(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Visits per day and result, as the feeds stream in."""
-    return daily_visits(Tables(spark, data_dir), _folder(spark, "stream_daily_inspections"))
+    return daily_visits(Tables(spark, data_dir), folder or new_run_folder(spark, "stream_daily_inspections"))
 
 
-def stream_permit_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_permit_tagging(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Permits tagged as they stream in from the feed."""
-    return tagged_permits(Tables(spark, data_dir), _folder(spark, "stream_permit_tagging"))
+    return tagged_permits(Tables(spark, data_dir), folder or new_run_folder(spark, "stream_permit_tagging"))
 
 
-def stream_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_extraction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Records extracted from stored pages as they arrive, with one outcome per permit page."""
-    return extract_arriving_pages(Tables(spark, data_dir), _folder(spark, "stream_page_extraction"))
+    return extract_arriving_pages(Tables(spark, data_dir), folder or new_run_folder(spark, "stream_page_extraction"))
 
 
-def stream_contractor_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contractor_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The contractor feature table kept current as permits and inspections stream in."""
-    return contractor_features_stream(Tables(spark, data_dir), _folder(spark, "stream_contractor_features"))
+    return contractor_features_stream(Tables(spark, data_dir), folder or new_run_folder(spark, "stream_contractor_features"))
