@@ -105,8 +105,8 @@ def _suffixes(doc_ids: list[int], keys: list[int], words: list[np.ndarray], wind
     owner, key = np.array(doc_ids, dtype=np.int64), np.array(keys, dtype=np.int64)
     settled = _repeated(labels, owner[row])
     starts, stops = _runs(np.diff(at) != 1, np.diff(row) != 0, np.diff(lead) != 0, np.diff(settled))
-    # Half of a label is enough: the whole hash of the phrase stands beside it.
-    short = (labels >> np.uint64(32)).astype("<u4")
+    # The whole label travels: a phrase shared by very many documents brings millions of different windows together.
+    sent = labels.astype("<u8")
     # Settled rows need no group, so they are spread over all tasks.
     spread = _mixed(owner[row].view(np.uint64) * np.uint64(_BASE) + at.astype(np.uint64))
     group = np.where(settled, spread, phrases[lead]).view(np.int64)
@@ -115,7 +115,7 @@ def _suffixes(doc_ids: list[int], keys: list[int], words: list[np.ndarray], wind
         yield pa.RecordBatch.from_arrays([
             pa.array(group[s]), pa.array(owner[row[s]]), pa.array(key[row[s]]),
             pa.array(at[s] - first[s]), pa.array(e - s),
-            pa.array([None if done else short[a:b].tobytes() for a, b, done in zip(s, e, settled[s])], pa.binary())],
+            pa.array([None if done else sent[a:b].tobytes() for a, b, done in zip(s, e, settled[s])], pa.binary())],
             _FIELDS)
 
 
@@ -141,10 +141,9 @@ def _deep_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, keys, starts, sizes = (columns[c][done] for c in ("doc_id", "text_key", "start", "n"))
         if not done.all():
             open_ = {c: v[~done] for c, v in columns.items()}
-            short = np.frombuffer(b"".join(load.column("labels").drop_null().to_pylist()), dtype="<u4")
+            label = np.frombuffer(b"".join(load.column("labels").drop_null().to_pylist()), dtype="<u8")
             row = np.repeat(np.arange(len(open_["n"])), open_["n"])
             start = open_["start"][row] + np.arange(len(row)) - (np.cumsum(open_["n"]) - open_["n"])[row]
-            label = _mixed(open_["phrase"].view(np.uint64)[row] + short.astype(np.uint64) * np.uint64(_BASE))
             found = np.flatnonzero(_repeated(label, open_["doc_id"][row]))
             if len(found):
                 s, e = _runs(np.diff(start[found]) != 1, np.diff(row[found]) != 0)

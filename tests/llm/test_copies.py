@@ -95,6 +95,17 @@ def test_passages_in_odd_tables(spark):
     assert repeated_passages.remove_repeats(empty_documents(spark)).count() == 0
 
 
+def _footed(spark, documents: int):
+    """Documents of 140 words that have only the 30 words in their middle in common."""
+    own = "array_join(transform(sequence({}, {}), i -> concat('w', id, '_', i)), ' ')"
+    return spark.range(0, documents, 1, 8).select(F.col("id").alias("doc_id"), F.concat_ws(
+        " ", F.expr(own.format(1, 55)), F.lit(prose(12, 30)), F.expr(own.format(56, 110))).alias("text"))
+
+
+def test_a_phrase_in_very_many_documents_removes_nothing_else(spark):
+    assert repeated_passages.remove_repeats(_footed(spark, 20_000)).where("n_removed > 0").count() == 0
+
+
 def test_minhash_links_are_exact(spark):
     base = prose(9, 200)
     rows = [(1, base), (2, base), (3, base + " one more end"), (4, prose(10, 200)), (5, None), (6, "")]
