@@ -12,7 +12,9 @@ suffix tree over all documents. The tree is never built whole:
   repeat, and its smallest doc_id is the copy to keep.
 
 The first pass over the texts settles repeats among the documents of a task, so a passage copied into very many
-documents reaches its group once per task, not once per copy.
+documents reaches its group once per task, not once per copy. Where very many documents go on differently around a
+shared phrase, its group is divided by the fingerprints of the windows: equal windows still meet, and no task has to
+hold all of them.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ WINDOW_WORDS = 50
 PHRASE_WORDS = 8
 # Words of text whose suffixes are compared before they leave a task, and suffixes joined per step after that.
 TASK_WORDS = 1_000_000
+# Windows wanted in one group at most, and the share of documents (one in so many) from which large groups are foreseen.
+GROUP_WINDOWS = 1_000_000
+COUNTED_SHARE = 8
 # Low bits that hold a position while phrases compete for the smallest hash.
 POSITION_BITS = 26
 
@@ -86,11 +91,22 @@ def _runs(*same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], cuts]).astype(np.int64), np.concatenate([cuts, [len(same[0]) + 1]]).astype(np.int64)
 
 
-_FIELDS = ["phrase", "doc_id", "text_key", "start", "n", "labels"]
-_LEAVES = "phrase bigint, doc_id bigint, text_key bigint, start bigint, n bigint, labels binary"
+_FIELDS = ["group", "doc_id", "text_key", "start", "n", "labels"]
+_LEAVES = "group bigint, doc_id bigint, text_key bigint, start bigint, n bigint, labels binary"
 
 
-def _suffixes(doc_ids: list[int], keys: list[int], words: list[np.ndarray], window: int) -> Iterator[pa.RecordBatch]:
+def _divided(phrases: np.ndarray, labels: np.ndarray, parts: dict[int, int]) -> np.ndarray:
+    """The group of each window: its phrase or, for a phrase in ``parts``, one of that many (a power of two) parts."""
+    if not parts:
+        return phrases
+    large = np.sort(np.array(list(parts), dtype=np.int64).view(np.uint64))
+    masks = np.array([parts[int(p)] - 1 for p in large.view(np.int64)], dtype=np.uint64)
+    at = np.minimum(np.searchsorted(large, phrases), len(large) - 1)
+    return np.where(large[at] == phrases, _mixed(phrases + (labels & masks[at]) * np.uint64(_BASE)), phrases)
+
+
+def _suffixes(doc_ids: list[int], keys: list[int], words: list[np.ndarray], window: int,
+              parts: dict[int, int]) -> Iterator[pa.RecordBatch]:
     """Rows for one load of documents: repeats settled here (no labels), and the other suffixes for their groups."""
     phrase_words = min(PHRASE_WORDS, window)
     flat = np.concatenate(words)
@@ -104,12 +120,13 @@ def _suffixes(doc_ids: list[int], keys: list[int], words: list[np.ndarray], wind
     first = (np.cumsum(lengths) - lengths)[row]
     owner, key = np.array(doc_ids, dtype=np.int64), np.array(keys, dtype=np.int64)
     settled = _repeated(labels, owner[row])
-    starts, stops = _runs(np.diff(at) != 1, np.diff(row) != 0, np.diff(lead) != 0, np.diff(settled))
+    group = np.where(settled, np.uint64(0), _divided(phrases[lead], labels, parts))
+    starts, stops = _runs(np.diff(at) != 1, np.diff(row) != 0, np.diff(group) != 0, np.diff(settled))
     # The whole label travels: a phrase shared by very many documents brings millions of different windows together.
     sent = labels.astype("<u8")
     # Settled rows need no group, so they are spread over all tasks.
     spread = _mixed(owner[row].view(np.uint64) * np.uint64(_BASE) + at.astype(np.uint64))
-    group = np.where(settled, spread, phrases[lead]).view(np.int64)
+    group = np.where(settled, spread, group).view(np.int64)
     for i in range(0, len(starts), 50_000):
         s, e = starts[i:i + 50_000], stops[i:i + 50_000]
         yield pa.RecordBatch.from_arrays([
@@ -120,12 +137,12 @@ def _suffixes(doc_ids: list[int], keys: list[int], words: list[np.ndarray], wind
 
 
 def _grouped(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray | list]]:
-    """Columns of rows sorted by phrase, in loads that never divide a phrase."""
+    """Columns of rows sorted by group, in loads that never divide a group."""
     rest: pa.Table | None = None
     for batch in batches:
         rest = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-        phrases = rest.column("phrase").to_numpy()
-        edge = int(np.searchsorted(phrases, phrases[-1]))
+        groups = rest.column("group").to_numpy()
+        edge = int(np.searchsorted(groups, groups[-1]))
         if edge and rest.nbytes > 32 << 20:
             yield rest.slice(0, edge)
             rest = rest.slice(edge)
@@ -154,11 +171,7 @@ def _deep_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "text_key", "start", "n"])
 
 
-def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Windows that also start in a document with a smaller doc_id, as stretches of consecutive window starts.
-
-    Returns doc_id, text_key (a hash of the text), start and n. Rows without a doc_id take no part.
-    """
+def _exploded(texts: DataFrame, window: int, parts: dict[int, int]) -> DataFrame:
     def explode(batches):
         ids, keys, words, total = [], [], [], 0
         for part in slices(batches):
@@ -168,19 +181,39 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 if len(found) < window:
                     continue
                 if words and total + len(found) > TASK_WORDS:
-                    yield from _suffixes(ids, keys, words, window)
+                    yield from _suffixes(ids, keys, words, window, parts)
                     ids, keys, words, total = [], [], [], 0
                 ids.append(doc_id)
                 keys.append(key)
                 words.append(word_hashes(found))
                 total += len(found)
         if words:
-            yield from _suffixes(ids, keys, words, window)
+            yield from _suffixes(ids, keys, words, window, parts)
+
+    return texts.mapInArrow(explode, _LEAVES)
+
 
-    suffixes = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-                .select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
-                .mapInArrow(explode, _LEAVES))
-    return (suffixes.repartition("phrase").sortWithinPartitions("phrase")
+def grouped_suffixes(docs: DataFrame, window: int = WINDOW_WORDS, group_windows: int = GROUP_WINDOWS) -> DataFrame:
+    """All suffixes with the group in which each meets its equals.
+
+    Some of the documents are counted first, to divide the phrases that would bring more than about ``group_windows``
+    windows together. The count decides only how windows are spread, never which are compared.
+    """
+    texts = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+             .select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text"))
+    counted = texts.where(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(COUNTED_SHARE)) == 0)
+    large = (_exploded(counted, window, {}).where("labels IS NOT NULL").groupBy("group").agg(F.sum("n").alias("n"))
+             .where(F.col("n") * COUNTED_SHARE > group_windows).collect())
+    parts = {r["group"]: 1 << (r["n"] * COUNTED_SHARE // group_windows).bit_length() for r in large}
+    return _exploded(texts, window, parts)
+
+
+def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS, group_windows: int = GROUP_WINDOWS) -> DataFrame:
+    """Windows that also start in a document with a smaller doc_id, as stretches of consecutive window starts.
+
+    Returns doc_id, text_key (a hash of the text), start and n. Rows without a doc_id take no part.
+    """
+    return (grouped_suffixes(docs, window, group_windows).repartition("group").sortWithinPartitions("group")
             .mapInArrow(_deep_nodes, "doc_id bigint, text_key bigint, start bigint, n bigint"))
 
 

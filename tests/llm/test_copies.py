@@ -106,6 +106,16 @@ def test_a_phrase_in_very_many_documents_removes_nothing_else(spark):
     assert repeated_passages.remove_repeats(_footed(spark, 20_000)).where("n_removed > 0").count() == 0
 
 
+def test_large_groups_are_divided_and_equal_windows_still_meet(spark):
+    docs = _footed(spark, 2_000)
+    docs = docs.union(docs.where("doc_id % 100 = 0").select(F.col("doc_id") + 5_000, F.concat_ws(" ", F.lit("new"), "text")))
+    groups = (repeated_passages.grouped_suffixes(docs, group_windows=1_000).where("labels IS NOT NULL")
+              .groupBy("group").agg(F.sum("n").alias("n")))
+    assert groups.agg(F.max("n")).first()[0] < 2_000
+    found = repeated_passages.find_repeats(docs.repartition(7), group_windows=1_000).groupBy("doc_id").agg(F.sum("n")).collect()
+    assert {tuple(r) for r in found} == {(i + 5_000, 140 - 50 + 1) for i in range(0, 2_000, 100)}
+
+
 def test_minhash_links_are_exact(spark):
     base = prose(9, 200)
     rows = [(1, base), (2, base), (3, base + " one more end"), (4, prose(10, 200)), (5, None), (6, "")]
