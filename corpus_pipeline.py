@@ -37,10 +37,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies; rows without a doc_id stay."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id",
-                     "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, one with the smallest doc_id; rows without a doc_id stay."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    # Rows loaded twice share doc_id and text.
+    kept = rows.join(simhash.first_copies(docs), ["doc_id", "text_key"], "left_semi").dropDuplicates(
+        ["doc_id", "text_key"])
+    return _changed(kept, docs).union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -205,3 +205,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     components = nodes.join(labels, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return marked.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def first_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """doc_id and text_key (a hash of the text) of one text for each group of near copies, that of the smallest doc_id.
+
+    Groups link fingerprints, so different texts under one doc_id stay apart. Rows without a doc_id take no part.
+    """
+    checkpoint_root(docs.sparkSession)
+    rows = docs.where("doc_id IS NOT NULL").select(
+        F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("doc_id"), "text")
+    nodes = fingerprints(rows, shingle_words).groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    labels = connected_components(near_edges(nodes.select("fingerprint", F.col("fingerprint").alias("node")), distance))
+    return (nodes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.*"))
