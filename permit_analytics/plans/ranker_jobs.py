@@ -290,8 +290,7 @@ def select_parameters(spark: SparkSession, data_dir: str, grid: ParameterGrid |
     """Grid search by mean AP@10 over the repeated holdouts; the winner is refit on the whole cohort.
 
     One forest per repeat is grown as deep and large as the grid asks for, and every setting's predictions are read
-    off it. All settings are then scored together. The refitted forest is stored full-grown beside the chosen setting,
-    which ``pruning.predict_settings`` applies.
+    off it. All settings are then scored together. The stored model has the chosen depth, split size and tree count.
     """
     grid = grid or ParameterGrid()
     folder = new_run_folder(spark, "select_parameters")
@@ -330,7 +329,9 @@ def select_parameters(spark: SparkSession, data_dir: str, grid: ParameterGrid |
     rows = [(*point, *found.get(i, (None, None)), i) for i, point in enumerate(points)]
     best, best_rmse = (min(range(len(rows)), key=lambda i: (-(rows[i][c] if rows[i][c] is not None else -math.inf), i))
                        for c in (3, 4))
-    model.fit_forest(inputs, base, base.seed).write().save(f"{folder}/model")
+    depth, smallest_split, trees = points[best]
+    refit = model.fit_forest(inputs, replace(base, max_depth=depth, num_trees=trees), base.seed)
+    pruning.save_cut(spark, refit, smallest_split, folder)
     table = spark.createDataFrame([(*r[:5], r[5] == best, r[5] == best_rmse) for r in rows],
                                   "max_depth int, min_samples_split int, num_trees int, mean_ap10 double, "
                                   "rmse_gain double, chosen boolean, best_rmse boolean")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+from pyspark.ml.regression import RandomForestRegressionModel
 
-from permit_analytics.config import ForestSettings
+from permit_analytics.config import ForestSettings, ParameterGrid
 from permit_analytics.operators import model, pruning
+from permit_analytics.plans import ranker_jobs
 from permit_analytics.session import new_run_folder
+from tests.conftest import data_root
 from tests.test_ranker import made_up_cohort
 
 
@@ -26,3 +29,25 @@ def test_a_cut_forest_equals_a_shallower_fit(spark):
         assert np.allclose([r["prediction"] for r in direct], [cut[r["license_no"]][column] for r in direct])
     assert len({round(p[2], 9) for p in cut.values()}) == 1  # no node is large enough to split
     assert len({p[3] for p in cut.values()}) > 2
+
+
+def test_a_saved_cut_forest_predicts_like_its_setting(spark):
+    rows = model.feature_vectors(made_up_cohort(spark)).checkpoint()
+    fitted = model.fit_forest(rows, ForestSettings(num_trees=4, max_depth=6, min_samples_split=1), 3)
+    folder = new_run_folder(spark, "test_pruning")
+    pruning.save_cut(spark, fitted, 12, folder)
+    wanted = {r["license_no"]: r["predictions"][0] for r in pruning.predict_settings(
+        rows, pruning.forest_nodes(spark, f"{folder}/grown"), [(6, 12, 4)]).collect()}
+    got = model.predict(RandomForestRegressionModel.load(f"{folder}/model"), rows).collect()
+    assert np.allclose([r["prediction"] for r in got], [wanted[r["license_no"]] for r in got])
+    assert not np.allclose([r["prediction"] for r in model.predict(fitted, rows).collect()], list(wanted.values()))
+
+
+def test_the_stored_model_has_the_chosen_setting(spark, monkeypatch):
+    folder = new_run_folder(spark, "test_pruning")
+    monkeypatch.setattr(ranker_jobs, "new_run_folder", lambda *_: folder)
+    grid = ParameterGrid(max_depth=(2,), min_samples_split=(10 ** 6,), num_trees=(3,),
+                         settings=ForestSettings(repeats=1, parallel_fits=1, seed=1))
+    ranker_jobs.select_parameters(spark, f"{data_root()}/sf0.01", grid)
+    stored = RandomForestRegressionModel.load(f"{folder}/model")
+    assert [tree.depth for tree in stored.trees] == [0, 0, 0]  # no node is large enough to split
