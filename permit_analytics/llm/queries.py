@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permit_analytics.llm import (bpe, language_id, minhash, packing, private_data, repeated_passages, sharding,
-                                  simhash, token_counts, vector_search)
-from permit_analytics.llm.texts import read_table, read_tokenizer
+from permit_analytics.llm import (bpe, collocations, conversation_repair, language_id, minhash, packing, private_data,
+                                  repeated_passages, sharding, simhash, token_counts, token_files, vector_search)
+from permit_analytics.llm.texts import BYTE_TOKENIZER_FILE, read_table, read_tokenizer
+from permit_analytics.session import new_run_folder
 
 # One document in HELD_OUT_FOLDS is kept from training, so that the accuracy of the predictions can be measured.
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 4, 2
@@ -91,3 +95,56 @@ def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for i, kind in enumerate(private_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(private_data.describe(base).cast("binary"), 256).alias("base_sha256"),
                         private_data.describe(F.col("spans")).alias("spans"))
+
+
+def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids written to compressed binary files; what is found on reading them back."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), read_tokenizer(name=BYTE_TOKENIZER_FILE)
+    path = new_run_folder(spark, "token_files")
+    token_files.write_token_files(token_files.encode_in_order(docs, tokenizer), path,
+                                  token_files.train_dictionary(docs, tokenizer))
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+# The best phrases of each language that the report lists.
+PHRASES_PER_LANGUAGE = 2000
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"), PHRASES_PER_LANGUAGE)
+
+
+def _conversation_digests(repaired: DataFrame) -> DataFrame:
+    """SHA-256 of each repaired conversation's lines; a task reads a conversation once through and holds none of it."""
+    id_type = repaired.schema["conv_id"].dataType.simpleString()
+
+    def run(batches):
+        current, digest = None, None
+        for batch in batches:
+            done = []
+            for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+                if conv_id != current:
+                    if digest:
+                        done.append((current, digest.hexdigest()))
+                    current, digest = conv_id, hashlib.sha256()
+                else:
+                    digest.update(b"\n")
+                digest.update(f"{role}:{text}".encode())
+            kind = batch.schema.field("conv_id").type
+            yield pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], kind), pa.array([d[1] for d in done], pa.string())],
+                                             ["conv_id", "repaired_sha256"])
+        if digest:
+            yield pa.RecordBatch.from_arrays([pa.array([current], kind), pa.array([digest.hexdigest()])],
+                                             ["conv_id", "repaired_sha256"])
+
+    return (repaired.repartition("conv_id").sortWithinPartitions("conv_id", "block", "place")
+            .mapInArrow(run, f"conv_id {id_type}, repaired_sha256 string"))
+
+
+def repair_conversations(conversations: DataFrame) -> DataFrame:
+    """The faults of every conversation, the edits that repair it and a digest of the result."""
+    reports, repaired = conversation_repair.repair_conversations(conversations)
+    return reports.join(_conversation_digests(repaired), "conv_id", "left").withColumn(
+        "repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)))

@@ -19,7 +19,7 @@ SLICE_BYTES = 8 << 20
 CACHE_WORDS, CACHED_WORD_BYTES = 1_000_000, 64
 # Fingerprints are quick to compute again, so fewer are kept.
 CACHE_HASHES = 200_000
-TOKENIZER_FILE = "word_bpe_49k.json"
+TOKENIZER_FILE, BYTE_TOKENIZER_FILE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -72,13 +72,13 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(_word_hashes().joined(words), dtype=np.uint64)
 
 
-def read_tokenizer(path: str | None = None) -> str:
+def read_tokenizer(path: str | None = None, name: str = TOKENIZER_FILE) -> str:
     """The tokenizer definition as text; the driver reads it, and tasks receive it with their function.
 
     ``path`` is the file or its folder, by default the folder named by TOKENIZER_DIR.
     """
     file = Path(path or os.environ["TOKENIZER_DIR"])
-    return (file / TOKENIZER_FILE if file.is_dir() else file).read_text(encoding="utf-8")
+    return (file / name if file.is_dir() else file).read_text(encoding="utf-8")
 
 
 class LibraryIds(WordCache):
