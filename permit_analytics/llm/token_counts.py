@@ -75,8 +75,9 @@ class CountTree:
 def count_after_edits(docs: DataFrame, definition: str) -> DataFrame:
     """Token counts of every whole text before and after its ``edits``, applied one after another.
 
-    ``edits`` is an array of (start, removed, inserted) in code points of the text as it then is; null means none, and
-    what lies behind the end of the text is ignored. Returns doc_id, n_tokens, n_tokens_edited and n_reencoded (tokens
+    ``edits`` is an array of (start, removed, inserted) in code points of the text as it then is. Null edits change
+    nothing; a null start is the beginning, a null ``removed`` or ``inserted`` nothing; what lies behind the end of the
+    text is ignored. Repeated rows are counted repeatedly, other columns are ignored. Returns doc_id, n_tokens, n_tokens_edited and n_reencoded (tokens
     encoded again). Null texts count as empty.
     """
     def run(batches):
@@ -90,8 +91,8 @@ def count_after_edits(docs: DataFrame, definition: str) -> DataFrame:
             for text, edits in zip(part.column("text").to_pylist(), part.column("edits").to_pylist()):
                 tree = CountTree(text or "", count)
                 before = tree.tokens[1]
-                for edit in edits or ():
-                    tree.edit(edit["start"], edit["removed"], edit["inserted"] or "")
+                for edit in filter(None, edits or ()):
+                    tree.edit(edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "")
                 out.append((before, tree.tokens[1], tree.encoded))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*out))],

@@ -109,3 +109,14 @@ def test_edited_counts_of_a_table(spark):
 def test_a_vocabulary_that_lacks_a_symbol_is_refused():
     with pytest.raises(ValueError):
         bpe.MergeAutomaton({"a": 0}, [], "").encode("b")
+
+
+def test_null_edits_change_what_they_name(spark):
+    """Null texts, edits and fields of edits have a defined result; the texts are made up."""
+    schema = "doc_id bigint, text string, edits array<struct<start: int, removed: int, inserted: string>>"
+    docs = spark.createDataFrame([(1, None, [(None, None, "two words")]), (2, "two words", [None, (None, 4, None)]),
+                                  (3, "two words", None), (4, "two words", [(400, None, None)])], schema)
+    found = {r.doc_id: (r.n_tokens, r.n_tokens_edited) for r in token_counts.count_after_edits(docs, DEFINITION).collect()}
+    two, one = found[3][0], found[2][1]
+    assert found == {1: (0, two), 2: (two, one), 3: (two, two), 4: (two, two)}
+    assert 0 < one < two
