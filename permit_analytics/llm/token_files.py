@@ -79,10 +79,14 @@ def encode_in_order(docs: DataFrame, definition: str) -> DataFrame:
 
 
 def train_dictionary(docs: DataFrame, definition: str) -> bytes:
-    """A dictionary for the id arrays of documents like these, from a bounded sample of them."""
-    sample = (docs.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)).select("text")
-              .orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS))
-    arrays = [_narrow(_document_ids(row.text, definition), 2) for row in sample.collect()]
+    """A dictionary for the id arrays of documents like these, from a bounded sample of them.
+
+    Fingerprints are dealt into as many cells as there may be samples; the smallest of each cell names its sample.
+    """
+    texts = docs.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)).select("text", F.xxhash64("text").alias("key"))
+    cells = texts.groupBy(F.pmod("key", F.lit(SAMPLE_DOCUMENTS))).agg(F.min("key").alias("key")).collect()
+    sample = texts.where(F.col("key").isin([cell.key for cell in cells])).groupBy("key").agg(F.first("text").alias("text"))
+    arrays = [_narrow(_document_ids(row.text, definition), 2) for row in sample.orderBy("key").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except zstandard.ZstdError:
@@ -169,7 +173,9 @@ class TokenFileReader(DataSourceReader):
     def partitions(self) -> list[FileToRead]:
         return [FileToRead(name, start) for name, start in Folder(self.path).manifest()["files"]]
 
-    def read(self, partition: FileToRead) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: FileToRead | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # no files
+            return
         folder = Folder(self.path)
         manifest = folder.manifest()
         dictionary = folder.read(manifest["dictionary"])
