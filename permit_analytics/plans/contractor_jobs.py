@@ -10,7 +10,7 @@ from permit_analytics.operators.ranking import global_rank
 from permit_analytics.plans.stages import Stages
 from permit_analytics.session import new_run_folder
 from permit_analytics.sources.sinks import write_table
-from permit_analytics.sources.tables import Tables
+from permit_analytics.sources.tables import CsvFiles, Tables
 
 
 def dedupe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +57,19 @@ def write_builder_permits(stages: Stages) -> DataFrame:
     return write_table(rows, new_run_folder(stages.spark, "adu_builder_permits"))
 
 
-def contractor_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def contractor_features(spark: SparkSession, data_dir: str, tables: Tables | None = None) -> DataFrame:
     """One feature row and ADU label per contractor licence; the builder-permit export is written first."""
-    stages = Stages(spark, data_dir)
+    stages = Stages(spark, data_dir, tables)
     stages.store_measured()
     write_builder_permits(stages)
     return stages.features
 
 
+def features_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The contractor features straight from CSV files as downloaded from the city and scraped from the web."""
+    return contractor_features(spark, folder, CsvFiles(spark, folder))
+
+
 def adu_builder_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measured ADU permit of each ADU builder beside that builder's unfilled features."""
     stages = Stages(spark, data_dir)

@@ -15,9 +15,9 @@ from permit_analytics.sources.tables import Tables
 class Stages:
     """Lazily planned stages over the tables of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Tables | None = None):
         self.spark = spark
-        self.tables = Tables(spark, data_dir)
+        self.tables = tables or Tables(spark, data_dir)
 
     @cached_property
     def tagged(self) -> DataFrame:

@@ -7,7 +7,8 @@ instead of failing the read. Parquet is the preferred format; CSV files are read
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +86,18 @@ ALIASES: dict[str, dict[str, str]] = {
 # Quotes are doubled inside quoted text, which may hold commas and line breaks. An empty field is null and a quoted one is
 # empty text; that takes a mark for null that no text holds.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\0", "emptyValue": ""}
+HEADERS_READ_AT_ONCE = 16
+
+# What the contractor features are computed from.
+FEATURE_INPUTS = {
+    "permits": PERMIT_CORE_COLUMNS,
+    "inspections": tuple(INSPECTIONS.names),
+    "inspection_requests": ("permit_id", "section", "date", "status"),
+    "full_descriptions": ("permit_id", "full_description"),
+    "profiles": ("license_no", "numb_revs", "rate", *config.DIRECTORY_COUNT_FEATURES),
+}
+# Scraped tables come as numbered files, and the column that takes the number.
+SHARDED = {"inspection_requests": "batch_no", "full_descriptions": "batch_no", "profiles": "shard_no"}
 
 
 def _fit(source: Column, source_type: T.DataType | None, target: T.DataType) -> Column:
@@ -134,54 +147,90 @@ def _format_of(path: str, fmt: str | None) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None,
-               aliases: dict[str, str] | None = None, **options: str) -> DataFrame:
-    """Scan one table with a declared schema. CSV is read as text with a header and cast column by column."""
+               aliases: dict[str, str] | None = None, needed: Sequence[str] = (), **options: str) -> DataFrame:
+    """Scan one table with a declared schema. CSV is read as text with a header and cast column by column.
+
+    A CSV table may be many files whose columns differ; each is bound by its own header. A file that lacks one of the
+    ``needed`` columns stops the job with the header's name. Records with too few or too many fields are skipped.
+    """
     kind = _format_of(path, fmt)
-    return conform(_load(spark, path, kind, options), schema, aliases)
+    if kind != "csv":
+        return conform(spark.read.options(**options).format(kind).load(path), schema, aliases)
+    parts = [conform(rows, schema, aliases) for rows in _read_layouts(spark, path, aliases, needed, options)]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
-def _load(spark: SparkSession, path: str, kind: str, options: dict[str, str]) -> DataFrame:
-    return spark.read.options(**((CSV_OPTIONS if kind == "csv" else {}) | options)).format(kind).load(path)
+def csv_layouts(spark: SparkSession, path: str, **options: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path`` (a file, a folder or a glob), grouped by their header lines.
+
+    Only names and first lines are read. Files without a line have no layout and are left out.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(path).select("path")
+    paths = sorted(row.path for row in files.collect())  # one row per file
+    reader = spark.read.options(**CSV_OPTIONS | options)
+    with ThreadPoolExecutor(HEADERS_READ_AT_ONCE) as pool:
+        headers = list(pool.map(lambda file: tuple(reader.csv(file).columns), paths))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, paths):
+        if header:
+            layouts.setdefault(header, []).append(file)
+    return layouts
+
+
+def _read_layouts(spark: SparkSession, path: str, aliases: dict[str, str] | None, needed: Sequence[str],
+                  options: dict[str, str]) -> Iterator[DataFrame]:
+    """One scan, all text, for all files that share a header line."""
+    for header, files in csv_layouts(spark, path, **options).items():
+        known = set(header) | {ours for raw, ours in (aliases or {}).items() if raw in header}
+        for column in needed:
+            if column not in known:
+                raw = next((raw for raw, ours in (aliases or {}).items() if ours == column), column)
+                raise ValueError(f"{files[0]} has no column {raw!r}")
+        # With all columns parsed, a record of another width than its header's is malformed.
+        yield (spark.read.schema(_schema(*((name, S) for name in header)))
+               .options(**CSV_OPTIONS | {"mode": "DROPMALFORMED", "columnPruning": "false"} | options).csv(files))
 
 
 def read_shards(spark: SparkSession, pattern: str, schema: T.StructType, shard_col: str = "shard_no",
-                row_col: str = "row_no", fmt: str | None = None, aliases: dict[str, str] | None = None,
+                row_col: str = "row_no", aliases: dict[str, str] | None = None, needed: Sequence[str] = (),
                 **options: str) -> DataFrame:
-    """Read numbered shard files (``profiles_0.csv`` ... ``profiles_12.csv``) as one table.
+    """Read numbered CSV shards (``profiles_0.csv`` ... ``profiles_12.csv``) as one table.
 
     ``shard_col`` is the last number in each file's name, so shards can be listed by a glob in any order.
     ``row_col`` is the row index that the writing tool put in an unnamed first column (``_c0`` or an empty header); a
-    file without one leaves it null. Each file is bound by its own header, so shards may differ in their columns.
+    file without one leaves it null. Shards may differ in their columns; those with the same header share one scan.
     """
-    kind = _format_of(pattern, fmt)
-    # Names alone are read here, not the files' contents; there is one row per shard.
-    paths = [row.path for row in spark.read.format("binaryFile").load(pattern).select("path").orderBy("path").collect()]
-    if not paths:
+    aliases = {"_shard": shard_col, "_c0": row_col, "": row_col, "Unnamed: 0": row_col, **(aliases or {})}
+    shard = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).try_cast("int")
+    parts = [conform(rows.withColumn("_shard", shard), schema, aliases)
+             for rows in _read_layouts(spark, pattern, aliases, needed, options)]
+    if not parts:
         raise FileNotFoundError(pattern)
-
-    def read(path: str) -> DataFrame:
-        shard = re.findall(r"\d+", path.rsplit("/", 1)[-1])
-        tagged = _load(spark, path, kind, options).withColumn("_shard", F.lit(int(shard[-1]) if shard else None))
-        index = next((c for c in ("_c0", "", "Unnamed: 0") if c in tagged.columns), None)
-        return conform(tagged, schema, {"_shard": shard_col, **({index: row_col} if index is not None else {}),
-                                        **(aliases or {})})
-
-    return reduce(DataFrame.unionByName, map(read, paths))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
-                fmt: str | None = None) -> DataFrame:
-    """Read a folder of arriving files, or one file, as a stream with the declared schema."""
+                fmt: str | None = None, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Read a folder of arriving files, or one file, as a stream with the declared schema.
+
+    CSV files are bound by the header of those already there; a later file with another header stops the stream.
+    """
     kind = _format_of(path, fmt)
-    reader = spark.readStream.schema(schema).format(kind)
+    reader = spark.readStream.format(kind)
+    if kind == "csv":
+        header, *others = csv_layouts(spark, path)
+        if others:
+            raise ValueError(f"the files of a stream need one header, but {path} has {1 + len(others)}")
+        reader = reader.schema(_schema(*((name, S) for name in header))).options(
+            **CSV_OPTIONS, mode="DROPMALFORMED", columnPruning="false", enforceSchema="false")
+    else:
+        reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if kind == "csv":
-        reader = reader.option("header", "true")
     if os.path.isfile(path):
         folder, name = os.path.split(path)
-        return conform(reader.option("pathGlobFilter", name).load(folder), schema)
-    return conform(reader.load(path), schema)
+        return conform(reader.option("pathGlobFilter", name).load(folder), schema, aliases)
+    return conform(reader.load(path), schema, aliases)
 
 
 class Tables:
@@ -206,7 +255,7 @@ class Tables:
         self._cache[name] = conform(rows, SCHEMAS[name])
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        return read_stream(self.spark, self.path(name), SCHEMAS[name], max_files_per_trigger, self.fmt)
+        return read_stream(self.spark, self.path(name), SCHEMAS[name], max_files_per_trigger, self.fmt, ALIASES.get(name))
 
     permits = property(lambda self: self.table("permits"))
     inspections = property(lambda self: self.table("inspections"))
@@ -216,3 +265,23 @@ class Tables:
     listings = property(lambda self: self.table("listings"))
     licenses = property(lambda self: self.table("licenses"))
     crawl_pages = property(lambda self: self.table("crawl_pages"))
+
+
+class CsvFiles(Tables):
+    """The inputs of the contractor features as downloaded and scraped: a folder of CSV files with their own headers.
+
+    ``permits.csv`` and ``inspections.csv`` are files or folders of files; the scraped tables are numbered files such as
+    ``profiles_0.csv``. A missing header that the features need is an error that names it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, "csv")
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            schema, needed = SCHEMAS[name], FEATURE_INPUTS[name]
+            self._cache[name] = (
+                read_shards(self.spark, f"{self.folder}/{name}_*.csv", schema, SHARDED[name], aliases=ALIASES[name],
+                            needed=needed) if name in SHARDED else
+                read_table(self.spark, self.path(name), schema, self.fmt, ALIASES[name], needed))
+        return self._cache[name]

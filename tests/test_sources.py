@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from permit_analytics.plans import scans
 from permit_analytics.sources import tables as T
 from permit_analytics.sources.sinks import write_table
@@ -67,3 +69,43 @@ def test_scan_inspections_keeps_every_row_and_the_declared_types(spark):
     assert [f.name for f in df.schema.fields] == [f.name for f in T.INSPECTIONS.fields]
     assert df.count() == raw.count()
     assert df.exceptAll(raw.select(*df.columns)).count() == 0
+
+
+def test_records_of_another_width_are_skipped_and_never_padded(spark, scratch_dir):
+    # Made-up listings: one record is short, one long; a quoted line break doesn't end a record.
+    _write(scratch_dir, "listings.csv", ",name,bz_score,projects,link\n"
+           '0,"A, B & Co",90,,/a\n1,Short,80,/b\n2,"Two\nlines",-1,"",/c\n3,Long,70,,/d,more\n4,Last,60,x & ,/e\n')
+    listings = T.Tables(spark, scratch_dir, "csv").listings
+    assert listings.count() == 3
+    assert sorted(tuple(r) for r in listings.collect()) == [
+        (0, "A, B & Co", 90, None, "/a"), (2, "Two\nlines", -1, "", "/c"), (4, "Last", 60, "x & ", "/e")]
+    assert sorted(r.listing_no for r in listings.select("listing_no").collect()) == [0, 2, 4]
+
+
+def test_files_with_one_header_share_one_scan(spark, scratch_dir):
+    for i in range(12):
+        column = "link,License #" if i % 2 else "License #"
+        _write(scratch_dir, f"profiles_{i}.csv", f",{column},rate\n0,{'/x,' if i % 2 else ''}{i},4\n")
+    df = T.read_shards(spark, os.path.join(scratch_dir, "profiles_*.csv"), T.PROFILES, aliases=T.ALIASES["profiles"])
+    assert sorted((r.shard_no, r.license_no) for r in df.collect()) == [(i, i) for i in range(12)]
+    assert df._jdf.queryExecution().sparkPlan().toString().count("FileScan csv") == 2
+
+
+def test_a_missing_header_is_named(spark, scratch_dir):
+    _write(scratch_dir, "profiles_0.csv", ",License #,numb_revs,rate\n0,11,1,4.5\n")
+    with pytest.raises(ValueError, match="profiles_0.csv has no column 'Home Additions'"):
+        T.CsvFiles(spark, scratch_dir).profiles
+
+
+def test_csv_streams_bind_columns_by_header(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "inspections.csv")
+    os.makedirs(folder)
+    # Made-up visits with the columns in another order than the table's.
+    _write(folder, "a.csv", "Inspection Result,PERMIT,Inspection Type,Inspection Date\n"
+           "Approved,18010 10000 00001,Framing,03/09/2018\nApproved,too short\n")
+    arriving = T.Tables(spark, scratch_dir, "csv").stream("inspections")
+    query = (arriving.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/checkpoint")
+             .trigger(availableNow=True).start(f"{scratch_dir}/out"))
+    query.awaitTermination()
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect()] == [
+        ("18010 10000 00001", "03/09/2018", "Framing", "Approved")]
