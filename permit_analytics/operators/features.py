@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +63,74 @@ def contractor_rollup(measured: DataFrame) -> DataFrame:
                            for c in rolled.columns])
 
 
+# Sums are kept by everything that decides which features a permit counts for, and how much.
+SUM_KEYS = ("license_no", "issue_date", "is_adu", "permit_type")
+
+
+def daily_sums(measured: DataFrame) -> DataFrame:
+    """Amounts from which the features follow. Those of single permits can be added later, or withdrawn."""
+    return measured.groupBy(*SUM_KEYS).agg(
+        F.count(F.lit(1)).alias("permits"), F.sum("insp_count").alias("insp_count"),
+        F.sum(F.col("construction_time").cast("bigint")).alias("construction_time"),
+        F.sum("norm_construction_time").alias("norm_construction_time"),
+        F.coalesce(F.sum("valuation"), F.lit(0.0)).alias("valuation"), F.count("valuation").alias("valued"))
+
+
+def difference(after: DataFrame, before: DataFrame) -> DataFrame:
+    """What has to be added to the sums ``before`` to get those ``after``."""
+    amounts = [c for c in after.columns if c not in SUM_KEYS]
+    withdrawn = before.select(*SUM_KEYS, *[(-F.col(c)).alias(c) for c in amounts])
+    return after.unionByName(withdrawn).groupBy(*SUM_KEYS).agg(*[F.sum(c).alias(c) for c in amounts])
+
+
+def rollup_of_sums(sums: DataFrame) -> DataFrame:
+    """The same rows as :func:`contractor_rollup`, from sums instead of permits."""
+    adu, non = F.col("is_adu"), ~F.col("is_adu")
+    year, norm = text.feature_year("issue_date"), "norm_construction_time"
+
+    def total(amount: str, keep: Column) -> Column:
+        return F.coalesce(F.sum(F.when(keep, F.col(amount))), F.lit(0))
+
+    def mean(amount: str, keep: Column, count: str = "permits") -> Column:
+        return F.try_divide(F.sum(F.when(keep, F.col(amount))).cast("double"), F.sum(F.when(keep, F.col(count))).cast("double"))
+
+    def weighted(origin: dt.date, keep: Column) -> Column:
+        weight = F.when(keep, text.days_since("issue_date", origin))
+        return F.try_divide(F.sum(weight * F.col(norm)), F.sum(weight * F.col("permits")).cast("double"))
+
+    rolled = sums.where("permits > 0").groupBy("license_no").agg(
+        (total("permits", adu) > 0).alias("is_adu_builder"),
+        weighted(config.ADU_WEIGHT_ORIGIN, adu).alias("adu_performance_score"),
+        *[total("permits", F.col("permit_type") == t).alias(c) for c, t in TYPE_COUNTS],
+        *[total("permits", year == y).alias(f"proj_count_{y}") for y in config.FEATURE_YEARS],
+        *[mean("insp_count", year == y).alias(f"avg_numb_insp_{y}") for y in config.FEATURE_YEARS],
+        *[mean(norm, year == y).alias(f"performance_{y}") for y in config.FEATURE_YEARS],
+        F.datediff(F.lit(config.EXPERIENCE_AS_OF), F.min("issue_date")).alias("experience"),
+        total("permits", non).alias("non_adu_proj_count"),
+        mean("insp_count", non).alias("non_adu_avg_insp"),
+        mean("construction_time", non).alias("avg_construction_time"),
+        weighted(config.NON_ADU_WEIGHT_ORIGIN, non).alias("w_avg_time_per_insp"),
+        mean(norm, non).alias("non_adu_avg_time_per_insp"),
+        mean("valuation", non, "valued").alias("non_adu_avg_eval"),
+        total("permits", adu).alias("adu_proj_count"))
+    return rolled.select(*[F.nullif(F.col(c), F.lit(0)).alias(c) if c in COUNT_COLUMNS else F.col(c)
+                           for c in rolled.columns])
+
+
+def features_of_sums(sums: DataFrame, directory: DataFrame) -> DataFrame:
+    """The contractor feature table from sums; equals :func:`contractor_features` of the permits behind them."""
+    return zero_fill(_with_directory(rollup_of_sums(sums), directory))
+
+
+def _with_directory(rolled: DataFrame, directory: DataFrame) -> DataFrame:
+    """Licences with a non-ADU measured permit beside their directory block."""
+    return (rolled.filter(F.col("non_adu_proj_count") > 0).join(directory, "license_no", "left")
+            .select(*FEATURE_COLUMNS))
+
+
 def contractor_features_unfilled(measured: DataFrame, directory: DataFrame) -> DataFrame:
     """Licences with a non-ADU measured permit, their features and directory block, nulls kept."""
-    rolled = contractor_rollup(measured).filter(F.col("non_adu_proj_count") > 0)
-    return rolled.join(directory, "license_no", "left").select(*FEATURE_COLUMNS)
+    return _with_directory(contractor_rollup(measured), directory)
 
 
 def zero_fill(features: DataFrame) -> DataFrame:
@@ -76,10 +142,15 @@ def contractor_features(measured: DataFrame, directory: DataFrame) -> DataFrame:
     return zero_fill(contractor_features_unfilled(measured, directory))
 
 
+# Tasks that may share the permits of one licence.
+PERMIT_SHARES = 16
+
+
 def adu_builder_permits(measured: DataFrame, unfilled: DataFrame) -> DataFrame:
     """Each ADU builder's unfilled features beside each of its measured ADU permits and their recency weights.
 
-    The latest-permit weight is a scalar subquery, so no cross join or global window is needed.
+    The latest-permit weight is a scalar subquery, so no cross join or global window is needed. The permits of a builder
+    are dealt over ``PERMIT_SHARES`` tasks, and the builder's one row is sent to each of them.
     """
     adu = measured.filter(F.col("is_adu"))
     w = text.days_since("issue_date", config.ADU_WEIGHT_ORIGIN)
@@ -89,8 +160,10 @@ def adu_builder_permits(measured: DataFrame, unfilled: DataFrame) -> DataFrame:
         "first_inspection_date", "insp_count", "construction_time", "norm_construction_time",
         F.try_divide(w.cast("double"), w_max.cast("double")).alias("freshness_score"),
     ).withColumn("proj_final_score", F.col("freshness_score") * F.col("norm_construction_time"))
-    builders = unfilled.filter(F.col("is_adu_builder"))
-    return builders.join(permits, "license_no", "inner").select(*FEATURE_COLUMNS, *permits.columns[1:])
+    permits = permits.withColumn("share", F.pmod(F.xxhash64("permit_id"), F.lit(PERMIT_SHARES)).cast("int"))
+    builders = unfilled.filter(F.col("is_adu_builder")).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.lit(PERMIT_SHARES - 1))))
+    return builders.join(permits, ["license_no", "share"]).drop("share").select(*FEATURE_COLUMNS, *permits.columns[1:-1])
 
 
 def distinct_licenses(measured: DataFrame) -> DataFrame:

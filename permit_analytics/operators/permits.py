@@ -67,25 +67,14 @@ def adu_permit_ids(scoped: DataFrame, descriptions: DataFrame) -> DataFrame:
     return eligible.join(described_ids(descriptions), "permit_id", "left_semi").distinct()
 
 
-def tag_permits(permits: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """In-scope permits, every row kept, each marked ``is_adu``. A mark join: tagging never multiplies rows."""
-    scoped = in_scope(permits)
-    marks = adu_permit_ids(scoped, descriptions).withColumn("is_adu", F.lit(True))
-    columns = scoped.columns
+def mark_adus(scoped: DataFrame, adu_ids: DataFrame) -> DataFrame:
+    """Every row, marked ``is_adu`` if its permit id is among the distinct ``adu_ids``. No row is multiplied."""
+    marks = adu_ids.withColumn("is_adu", F.lit(True))
     return (scoped.join(marks, "permit_id", "left")
-            .select(*columns, F.coalesce(F.col("is_adu"), F.lit(False)).alias("is_adu")))
-
+            .select(*scoped.columns, F.coalesce(F.col("is_adu"), F.lit(False)).alias("is_adu")))
 
-def tag_permit_rows(scoped: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Row-wise ADU tag for permits that arrive one by one: each row is judged on its own issue date.
 
-    Equals :func:`tag_permits` whenever the in-scope rows of one permit id share an issue date.
-    """
-    marks = described_ids(descriptions).withColumn("_described", F.lit(True))
-    columns = scoped.columns
-    return scoped.join(marks, "permit_id", "left").select(
-        *columns,
-        (F.coalesce(F.col("_described"), F.lit(False))
-         & F.coalesce(F.col("issue_date") > F.lit(config.ADU_ISSUED_AFTER), F.lit(False))
-         & F.coalesce(text.passes_code_rule("permit_id"), F.lit(False))).alias("is_adu"),
-    )
+def tag_permits(permits: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """In-scope permits, every row kept, each marked ``is_adu`` if any row of its id proves an ADU."""
+    scoped = in_scope(permits)
+    return mark_adus(scoped, adu_permit_ids(scoped, descriptions))

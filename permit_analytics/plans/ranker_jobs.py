@@ -24,8 +24,9 @@ from permit_analytics.operators import cohorts, evaluation, model, pruning
 from permit_analytics.operators.ranking import global_rank
 from permit_analytics.plans.contractor_jobs import store_training_cohort, write_builder_permits
 from permit_analytics.plans.stages import Stages
-from permit_analytics.session import new_run_folder
-from permit_analytics.sources.sinks import write_csv_file, write_table
+from permit_analytics.session import new_run_folder, output_folder
+from permit_analytics.sources import versions
+from permit_analytics.sources.sinks import LIST_OPTIONS, write_csv_file, write_table
 
 STAND_IN = "w_avg_time_per_insp"
 CARRIED = (STAND_IN,) + evaluation.BASELINE_METHODS
@@ -235,15 +236,19 @@ def contractor_ranking(spark: SparkSession, data_dir: str, settings: ForestSetti
     return write_table(ranked, f"{folder}/ranked_contractors").orderBy("rank", "license_no")
 
 
-def export_ranked_contractors(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> DataFrame:
+def export_ranked_contractors(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None,
+                              output: str | None = None) -> DataFrame:
     """The ranked list as one CSV file with a header line, in rank order, and read back from it.
 
-    Each run writes a folder of its own, so a stopped run never leaves half a file in place of a good one.
+    A rerun replaces the file at ``output`` once the new one is complete.
     """
     ranked = contractor_ranking(spark, data_dir, settings)
     names = F.array_join(F.array_compact("classifications"), ", ")
-    return write_csv_file(ranked.withColumn("classifications", names), ["rank", "license_no"],
-                          new_run_folder(spark, "ranked_contractors_csv"))
+    output = output or output_folder(spark, "ranked_contractors_csv")
+    file = versions.new_files(output)
+    written = write_csv_file(ranked.withColumn("classifications", names), ["rank", "license_no"], file)
+    versions.publish(spark, output, [versions.Part(file)], written.schema, "csv")
+    return versions.read_current(spark, output, **LIST_OPTIONS)
 
 
 def backtest_ranking(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> DataFrame:
@@ -306,8 +311,8 @@ def select_parameters(spark: SparkSession, data_dir: str, grid: ParameterGrid |
         rows = inputs.join(holdout.filter(F.col("repeat") == repeat), "license_no")
         fitted = model.fit_forest(rows.filter(~F.col("is_test")), base, base.seed + repeat, partitions)
         fitted.write().save(f"{folder}/forests/{repeat}")
-        trees = pruning.forest_nodes(spark, f"{folder}/forests/{repeat}")
-        pruning.predict_settings(rows.select("license_no", "is_test", "label", "features"), trees, points).drop(
+        nodes = pruning.forest_nodes(spark, f"{folder}/forests/{repeat}")
+        pruning.predict_settings(rows.select("license_no", "is_test", "label", "features"), nodes, points, partitions).drop(
             "features").write.parquet(f"{folder}/predictions/repeat={repeat}")
 
     with ThreadPoolExecutor(max_workers=base.parallel_fits) as pool:

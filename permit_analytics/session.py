@@ -52,3 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/permit_analytics/{job}/run-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps its current result unless it is told another place; every run replaces the one before."""
+    return f"{checkpoint_root(spark)}/permit_analytics/{job}/current"

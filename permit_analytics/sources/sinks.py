@@ -1,4 +1,4 @@
-"""Writers of result tables: whole tables, and tables in numbered batches that a rerun replaces batch by batch."""
+"""Writers of result tables and of lists for people."""
 
 from __future__ import annotations
 
@@ -22,6 +22,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return reader.load(path)
 
 
+# How lists for people are read: null and empty text are both empty fields.
+LIST_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": "", "emptyValue": ""}
+
+
 def write_csv_file(df: DataFrame, order: list[str], path: str) -> DataFrame:
     """Write a result for people as one CSV file in the given order under a new ``path``; return it as read back.
 
@@ -32,16 +36,4 @@ def write_csv_file(df: DataFrame, order: list[str], path: str) -> DataFrame:
     (df.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists")
      .options(header=True, quote='"', escape='"', nullValue="", emptyValue="", ignoreLeadingWhiteSpace=False,
               ignoreTrailingWhiteSpace=False).csv(path))
-    return (df.sparkSession.read.schema(df.schema)
-            .options(header=True, quote='"', escape='"', multiLine=True, nullValue="", emptyValue="").csv(path))
-
-
-def write_batched(df: DataFrame, path: str, batch_col: str = "batch_no", fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` partitioned by ``batch_col``; each batch written replaces that batch's folder whole.
-
-    Batches are committed together at the end of the job, so a stopped run leaves the folder as it was and a
-    rerun into the same ``path`` rewrites exactly the batches it holds, never duplicating a row.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
-     .format(fmt).save(path))
-    return df.sparkSession.read.format(fmt).load(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).options(**LIST_OPTIONS).csv(path)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs: the batch operators applied to arriving permits, inspections and pages.
 
-Stateful aggregates run in update mode; every micro-batch's changed rows are written to a changelog partition of
-that batch, rewritten whole if the batch is replayed after a restart, and the current answer is the latest row
-per key. Checkpoints live in the shared checkpoint folder, so a restarted query resumes where it stopped.
+Every micro-batch adds its rows or changes to a table of few parts exactly once, also if it is replayed after a restart;
+the current answer is read from those parts. Checkpoints live in the shared checkpoint folder, so a restarted query
+resumes where it stopped.
 """

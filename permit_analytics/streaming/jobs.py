@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from permit_analytics.operators import extract, features, inspections, permits
 from permit_analytics.plans.stages import Stages
 from permit_analytics.session import new_run_folder
 from permit_analytics.sources.tables import PERMITS, Tables
-from permit_analytics.streaming.changelog import latest, run_to_end, run_upserts, write_epoch
+from permit_analytics.streaming.changelog import ChangeTable, add_up, keep_latest, run_to_end, run_upserts
 
 
 def visit_stream(tables: Tables, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,31 +42,49 @@ def daily_visits(tables: Tables, folder: str, max_files_per_trigger: int | None
 
 
 def tagged_permits(tables: Tables, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Permits tagged as they arrive against the stored descriptions, appended once each to a file sink."""
+    """Permits tagged as they arrive against the stored descriptions.
+
+    Rows and proven ADU ids are kept apart, so that one row's proof marks every row of its id, earlier ones too.
+    """
     scoped = permits.in_scope(tables.stream("permits", max_files_per_trigger))
-    tagged = permits.tag_permit_rows(scoped, tables.full_descriptions)
-    query = (tagged.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{folder}/checkpoint").option("path", f"{folder}/tagged")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return tables.spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
+    rows = ChangeTable(tables.spark, f"{folder}/permits", scoped.schema)
+    proven = ChangeTable(tables.spark, f"{folder}/adu_permit_ids", scoped.select("permit_id").schema,
+                         keep_latest("permit_id"))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        proven.add(permits.adu_permit_ids(batch, tables.full_descriptions), epoch)
+        rows.add(batch, epoch)
+        batch.unpersist()
+
+    run_to_end(scoped, folder, handle)
+    return permits.mark_adus(rows.read(), proven.read())
 
 
 def extract_arriving_pages(tables: Tables, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Extract listings, profiles and permit histories from pages as they arrive; one outcome per permit page."""
+    def results(batch: DataFrame, permit_pages: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "listings": extract.extract_listings(batch),
+            "profiles": extract.extract_profiles(extract.parse_profile_pages(batch)),
+            "status_history": extract.extract_status_history(permit_pages),
+            "inspection_history": extract.extract_inspection_history(permit_pages),
+            "full_descriptions": extract.extract_full_descriptions(permit_pages),
+            "outcomes": extract.permit_page_outcomes(permit_pages),
+        }
+
+    pages = tables.stream("crawl_pages", max_files_per_trigger)
+    written = {name: ChangeTable(tables.spark, f"{folder}/{name}", rows.schema)
+               for name, rows in results(pages, extract.parse_permit_pages(pages)).items()}
+
     def handle(batch: DataFrame, epoch: int) -> None:
         parsed = extract.parse_permit_pages(batch).persist()
-        write_epoch(extract.extract_listings(batch), f"{folder}/listings", epoch)
-        write_epoch(extract.extract_profiles(extract.parse_profile_pages(batch)), f"{folder}/profiles", epoch)
-        write_epoch(extract.extract_status_history(parsed), f"{folder}/status_history", epoch)
-        write_epoch(extract.extract_inspection_history(parsed), f"{folder}/inspection_history", epoch)
-        write_epoch(extract.extract_full_descriptions(parsed), f"{folder}/full_descriptions", epoch)
-        write_epoch(extract.permit_page_outcomes(parsed), f"{folder}/outcomes", epoch)
+        for name, rows in results(batch, parsed).items():
+            written[name].add(rows, epoch)
         parsed.unpersist()
 
-    run_to_end(tables.stream("crawl_pages", max_files_per_trigger), folder, handle)
-    outcomes = tables.spark.read.parquet(f"{folder}/outcomes")
-    return outcomes.select("page_id", "permit_id", "status_rows", "inspection_rows", "has_description", "error")
+    run_to_end(pages, folder, handle)
+    return written["outcomes"].read()
 
 
 PERMIT_FIELDS = [f.name for f in PERMITS.fields]
@@ -84,35 +101,12 @@ def _envelope(permit_rows: DataFrame | None, visit_rows: DataFrame | None, templ
                              visit_part.alias("visit"))
 
 
-# Hash buckets of the stored stream state; a micro-batch reads only the buckets of the keys it touches.
-STATE_BUCKETS = 64
-
-
-def _append_bucketed(rows: DataFrame, key: str, table: str, epoch: int) -> None:
-    """Store one micro-batch's rows by hash bucket of ``key``; a replayed batch replaces its rows whole."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(STATE_BUCKETS)).cast("int")
-    # Rebalancing keeps a bucket in few files, yet splits one that a single licence fills.
-    (rows.withColumn("bucket", bucket).hint("rebalance", F.col("bucket")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{table}/epoch={epoch}"))
-
-
-def _read_bucketed(keys: DataFrame, key: str, table: str, schema: T.StructType, epoch: int) -> DataFrame:
-    """Rows stored up to ``epoch`` for the given distinct keys, read from those keys' buckets alone."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(STATE_BUCKETS)).cast("int")
-    touched = [r[0] for r in keys.select(bucket).distinct().collect()]  # at most STATE_BUCKETS numbers
-    layout = T.StructType([*schema.fields, T.StructField("epoch", T.IntegerType()),
-                           T.StructField("bucket", T.IntegerType())])
-    stored = keys.sparkSession.read.schema(layout).parquet(table)
-    return (stored.filter(F.col("bucket").isin(touched) & (F.col("epoch") <= epoch))
-            .join(keys, key, "left_semi").select(*schema.names, "epoch"))
-
-
 def contractor_features_stream(tables: Tables, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The contractor feature table kept current as permits and inspection visits arrive.
 
-    Whether and how a permit is measured depends on the rows of its permit id alone. Each micro-batch therefore
-    measures the ids it touches again and stores them as a new version; the licences of those ids are then rolled up
-    from the newest version of each of their permits. Licences that stop qualifying are written as deletions.
+    Whether and how a permit is measured depends on the rows of its permit id alone. Each micro-batch therefore measures
+    the ids it touches twice, without and with its own rows, withdraws the former from the sums of their licences and
+    adds the latter. The other permits of those licences are not read.
     """
     spark = tables.spark
     permit_stream = tables.stream("permits", max_files_per_trigger)
@@ -120,41 +114,33 @@ def contractor_features_stream(tables: Tables, folder: str, max_files_per_trigge
     p_type = permit_stream.select(F.struct(*PERMIT_FIELDS).alias("s")).schema["s"].dataType
     v_type = visit_rows.select(F.struct(*VISIT_FIELDS).alias("s")).schema["s"].dataType
     arriving = _envelope(permit_stream, None, p_type, v_type).unionByName(_envelope(None, visit_rows, p_type, v_type))
-    directory = Stages(spark, tables.folder).directory
-    stored_permits, stored_visits, stored_measured = (f"{folder}/{t}" for t in ("permits", "visits", "measured"))
-    changes = f"{folder}/changes"
+    stored_permits = ChangeTable(spark, f"{folder}/permits", p_type, bucket_by="permit_id")
+    stored_visits = ChangeTable(spark, f"{folder}/visits", v_type, bucket_by="permit_id")
+
+    def sums_of(permit_part: DataFrame, visit_part: DataFrame) -> DataFrame:
+        tagged = permits.tag_permits(permit_part.drop("epoch"), tables.full_descriptions)
+        return features.daily_sums(Stages.measured_from(tagged, visit_part.drop("epoch")))
+
+    sums = ChangeTable(spark, f"{folder}/sums", sums_of(spark.createDataFrame([], p_type),
+                                                        spark.createDataFrame([], v_type)).schema,
+                       add_up(*features.SUM_KEYS))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         new_permits = permits.in_scope(batch.filter(F.col("kind") == "permit").select("permit.*"))
         new_visits = batch.filter(F.col("kind") == "visit").select("visit.*")
-        _append_bucketed(new_permits, "permit_id", stored_permits, epoch)
-        _append_bucketed(new_visits, "permit_id", stored_visits, epoch)
+        stored_permits.add(new_permits, epoch)
+        stored_visits.add(new_visits, epoch)
         ids = (new_permits.select("permit_id").unionByName(new_visits.select("permit_id"))
-               .filter(F.col("permit_id").isNotNull()).distinct())
-        tagged = permits.tag_permits(_read_bucketed(ids, "permit_id", stored_permits, p_type, epoch).drop("epoch"),
-                                     tables.full_descriptions)
-        visits = _read_bucketed(ids, "permit_id", stored_visits, v_type, epoch).drop("epoch")
-        measured = Stages.measured_from(tagged, visits)
-        # One bare row per permit and licence replaces older versions also where no row is measured any longer.
-        versions = (tagged.select("permit_id", "license_no").distinct().withColumn("is_measured", F.lit(False))
-                    .unionByName(measured.withColumn("is_measured", F.lit(True)), allowMissingColumns=True))
-        _append_bucketed(versions, "license_no", stored_measured, epoch)
-        written = spark.read.schema(versions.schema).parquet(f"{stored_measured}/epoch={epoch}")
-        licences = written.select("license_no").distinct()
-        stored = _read_bucketed(licences, "license_no", stored_measured, versions.schema, epoch)
-        newest = stored.groupBy("permit_id", "license_no").agg(F.max("epoch").alias("epoch"))
-        standing = stored.filter("is_measured").join(newest, ["permit_id", "license_no", "epoch"], "left_semi")
-        current = features.contractor_features(standing, directory)
-        gone = licences.join(current, "license_no", "left_anti")
-        rows = (current.withColumn("deleted", F.lit(False))
-                .unionByName(gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True))
-        write_epoch(rows, changes, epoch)
-        batch.unpersist()
+               .filter(F.col("permit_id").isNotNull()).distinct().persist())
+        now = [table.rows_of(ids).persist() for table in (stored_permits, stored_visits)]
+        before = [rows.where(F.col("epoch") < epoch) for rows in now]
+        sums.add(features.difference(sums_of(*now), sums_of(*before)), epoch)
+        for rows in (batch, ids, *now):
+            rows.unpersist()
 
     run_to_end(arriving, folder, handle)
-    columns = list(features.FEATURE_COLUMNS) + ["deleted"]
-    return latest(spark, changes, ["license_no"], columns).filter(~F.col("deleted")).drop("deleted")
+    return features.features_of_sums(sums.read(), Stages(spark, tables.folder).directory)
 
 
 def stream_approved_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -7,12 +7,15 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from permit_analytics.operators import inspections, permits as permit_ops
+from permit_analytics.operators import features, inspections, permits as permit_ops
 from permit_analytics.plans import contractor_jobs, page_jobs
 from permit_analytics.plans.stages import Stages
+from permit_analytics.sources import versions
 from permit_analytics.sources.tables import Tables
-from permit_analytics.streaming import jobs
+from permit_analytics.streaming import changelog, jobs
+from tests import builders as B
 from tests.conftest import data_root
 from tests.frames import rows_of
 
@@ -90,3 +93,46 @@ def test_page_extraction(spark, arriving):
 def test_contractor_features(spark, arriving):
     got, data = _restarted(spark, arriving, jobs.contractor_features_stream)
     _same(got, contractor_jobs.contractor_features(spark, data))
+
+
+@pytest.mark.parametrize("proof_first", [True, False])
+def test_one_row_that_proves_an_adu_marks_all_rows_of_its_id(spark, scratch_dir, proof_first):
+    # Made-up snapshots of one permit: only the one issued in 2018 proves an ADU.
+    rows = [B.permit("18010-10000-00001", 7, issue=day) for day in ("2018-03-01", "2016-03-01")]
+    rows = rows if proof_first else rows[::-1]
+    data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
+    B.write_tables(data, full_descriptions=B.descriptions(spark, [("18010-10000-00001", "new adu")]))
+    found = []
+    for row in rows:  # the second one arrives after a restart
+        B.permits(spark, [row]).write.mode("append").parquet(f"{data}/permits.parquet")
+        found.append([r.is_adu for r in jobs.tagged_permits(Tables(spark, data), out).collect()])
+    assert found == [[proof_first], [True, True]]
+
+
+def test_change_tables_stay_in_few_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(changelog, "MERGED_PARTS", 3)
+    frame = spark.createDataFrame([], "key int, value int")
+    latest = changelog.ChangeTable(spark, f"{scratch_dir}/latest", frame.schema, changelog.keep_latest("key"))
+    summed = changelog.ChangeTable(spark, f"{scratch_dir}/summed", frame.schema, changelog.add_up("key"), "key")
+    for epoch in range(14):
+        rows = spark.createDataFrame([(epoch % 4, epoch), (99, 1)], frame.schema)
+        for table in (latest, summed):
+            table.add(rows, epoch)
+            table.add(rows, epoch)  # a replayed batch
+            assert len(versions.current_parts(spark, table.path)) <= 6
+    assert sorted(map(tuple, latest.read().collect())) == [(0, 12), (1, 13), (2, 10), (3, 11), (99, 1)]
+    assert sorted(map(tuple, summed.read().collect())) == [(0, 24), (1, 28), (2, 18), (3, 21), (99, 14)]
+    key = spark.createDataFrame([(99,)], "key int")
+    assert sum(r.value for r in summed.rows_of(key).collect()) == 14
+
+
+def test_sums_follow_permits_that_come_and_go(spark):
+    stages = Stages(spark, os.path.join(data_root(), "odd"))
+    measured = stages.measured.persist()
+    some, others = measured.where("hash(permit_id) % 3 = 0"), measured.where("hash(permit_id) % 3 != 0")
+    changed = features.difference(features.daily_sums(others), features.daily_sums(some))
+    sums = features.daily_sums(some).unionByName(changed).groupBy(*features.SUM_KEYS).agg(
+        *[F.sum(c).alias(c) for c in changed.columns if c not in features.SUM_KEYS])
+    _same(features.features_of_sums(sums, stages.directory), features.contractor_features(others, stages.directory))
+    # A licence of any size is a few rows a day here, whatever its number of permits.
+    assert features.daily_sums(measured).groupBy("license_no", "issue_date").count().agg(F.max("count")).first()[0] <= 6
