@@ -29,6 +29,11 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.coalesce(col(text).rlike(pattern), F.lit(False))
 
 
+def in_any_spelling(value: Column | str, values: tuple[str, ...]) -> Column:
+    """One of ``values``, ignoring case and outer spaces; null is none of them."""
+    return F.coalesce(F.lower(F.trim(col(value))).isin(*[v.lower() for v in values]), F.lit(False))
+
+
 def is_adu_candidate_text(description: Column | str) -> Column:
     """Short descriptions that suggest an ADU: an include pattern matches and no exclude pattern does."""
     lowered = F.lower(col(description))

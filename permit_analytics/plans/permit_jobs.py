@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from permit_analytics.operators import inspections, performance, permits, reports
+from permit_analytics.operators import audit, inspections, pace, performance, permits, reports
 from permit_analytics.plans.stages import Stages
+from permit_analytics.session import new_run_folder
+from permit_analytics.sources.sinks import write_table
 from permit_analytics.sources.tables import Tables
 
 
@@ -106,3 +111,25 @@ def approx_norm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_contractors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct contractors pulling permits per calendar year."""
     return reports.approx_active_contractors(Tables(spark, data_dir).permits)
+
+
+def completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contractor, how long projects take when unfinished ones count too."""
+    stages = Stages(spark, data_dir)
+    return pace.completion_rates(pace.project_days(stages.tables.permits, stages.visits))
+
+
+def adjusted_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contractors' speed without what the kind of project and its year explain."""
+    return pace.adjusted_speed(Stages(spark, data_dir).store_measured())
+
+
+def audit_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each input the jobs would misread or lose; copies of them are written to a run folder."""
+    t, folder = Tables(spark, data_dir), new_run_folder(spark, "audit_feeds")
+    found = audit.find_problems(t.permits, inspections.public_visits(t.inspections),
+                                inspections.scraped_visits(t.inspection_requests), t.full_descriptions, t.profiles,
+                                t.licenses)
+    return reduce(DataFrame.unionByName, [
+        audit.count_problems(t.table(name), write_table(rows.where(F.size("problems") > 0), f"{folder}/{name}"), name)
+        for name, rows in found.items()])

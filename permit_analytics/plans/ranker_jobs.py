@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from permit_analytics import config
 from permit_analytics.config import ForestSettings, ParameterGrid
-from permit_analytics.operators import cohorts, evaluation, model, pruning
+from permit_analytics.operators import cohorts, evaluation, model, nearby, pruning
 from permit_analytics.operators.ranking import global_rank
 from permit_analytics.plans.contractor_jobs import store_training_cohort, write_builder_permits
 from permit_analytics.plans.stages import Stages
@@ -219,6 +219,36 @@ def score_contractors(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(cohorts.scoring_rows(stages.features), final_forest(spark, data_dir))
 
 
+def explain_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the predicted score of every ranked contractor."""
+    stages, folder = Stages(spark, data_dir), new_run_folder(spark, "explain_ranking")
+    final_forest(spark, data_dir).write().save(f"{folder}/model")
+    fitted, nodes = RandomForestRegressionModel.load(f"{folder}/model"), pruning.forest_nodes(spark, f"{folder}/model")
+    ranked = write_table(score(cohorts.scoring_rows(stages.features), fitted), f"{folder}/ranked")
+    rows = ranked.select("license_no", "rank", "prediction",
+                         F.array(*[F.col(c).cast("double") for c in config.MODEL_FEATURES]).alias("features"))
+    explained = pruning.explain_predictions(rows, nodes, model.fit_partitions(ranked.count()))
+    base = nodes.where("id = 0").agg(F.avg("prediction")).first()[0]
+    each = F.posexplode(F.arrays_zip(F.array(*map(F.lit, config.MODEL_FEATURES)).alias("feature"),
+                                     F.col("features").alias("value"), F.col("contributions").alias("contribution")))
+    return explained.select("license_no", "rank", "prediction", each.alias("place", "one")).select(
+        "license_no", "rank", "prediction", "one.*", F.lit(base).cast("double").alias("base_value"))
+
+
+# Contractors named for each site.
+RECOMMENDED = 5
+
+
+def recommend_contractors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ADU project that awaits its permit, the best-ranked contractors who already build nearby."""
+    stages = Stages(spark, data_dir)
+    measured, permits = stages.store_measured(), stages.tables.permits
+    ranked = score(cohorts.scoring_rows(stages.features), final_forest(spark, data_dir))
+    return nearby.recommend(nearby.waiting_sites(permits), nearby.building_places(permits, measured),
+                            write_table(ranked.select("license_no", "rank", "prediction"),
+                                        new_run_folder(spark, "recommend_contractors")), RECOMMENDED)
+
+
 def contractor_ranking(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> DataFrame:
     """End to end: features, builder export, stored training cohort, trained ranker and stored ranked list."""
     settings = settings or ForestSettings()
