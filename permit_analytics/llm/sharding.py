@@ -1,8 +1,9 @@
-"""Shards of near equal size: sampled splitters cut the keys into ranges, and ranges are dealt to shards in order.
+"""Shards of near equal size: sampled splitters cut the keys into ranges, and the ranges are dealt to shards.
 
 The key puts equal texts next to each other. Keys are drawn with a chance in proportion to a record's size, so their
 quantiles cut the data, not the rows, into equal ranges. Splitters fall between texts; a range that still holds too
-much, such as one text with very many copies, is subdivided between records.
+much, such as one text with very many copies, is subdivided between records. The ranges of one text go to one shard
+unless they are more than a shard's share.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ RECORD_BITS = 24
 
 def _draw(rows: DataFrame, total: int, wanted: int, seed: int) -> list[int]:
     """About ``wanted`` keys in ascending order, drawn in proportion to size by a hash, so that reruns agree."""
-    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "key"), F.lit(1 << 30)) / (1 << 30)
+    chance = F.pmod(F.xxhash64(F.lit(seed), "row", "key"), F.lit(1 << 30)) / (1 << 30)
     return sorted(r[0] for r in rows.where(chance < F.col("size") * wanted / total).select("key").collect())
 
 
@@ -42,21 +43,22 @@ def shard_by_size(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame
     """Deal every row to one of ``shards`` shards with near equal sums of size.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, shard, and slot (0, 1, ... within the shard).
-    Null texts count as empty. Equal texts share a shard unless they are more than a range holds. One record is never
-    cut, so a record larger than a shard's share makes its shard larger.
+    Null texts count as empty. Equal texts share a shard unless they are more than its share; then they are divided, also
+    where whole rows are repeated. One record is never cut, so a record larger than a shard's share makes its shard larger.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     low = (1 << RECORD_BITS) - 1
-    key = F.xxhash64(text).bitwiseAND(F.lit(~low)).bitwiseOR(F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit(low)))
-    rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"), key.alias("key")).checkpoint()
+    numbered = docs.select("doc_id", text.alias("text")).withColumn("row", F.monotonically_increasing_id())
+    key = F.xxhash64("text").bitwiseAND(F.lit(~low)).bitwiseOR(F.xxhash64(F.lit(seed), "row").bitwiseAND(F.lit(low)))
+    rows = numbered.select("doc_id", "row", (F.octet_length("text") + 1).cast("bigint").alias("size"),
+                           F.crc32(F.col("text").cast("binary")).alias("text_crc32"), key.alias("key")).checkpoint()
     total = rows.agg(F.sum("size")).first()[0] or 1
     ranges = shards * RANGES_PER_SHARD
     drawn = _draw(rows, total, ranges * KEYS_PER_RANGE, seed)
     splitters = sorted({drawn[i * len(drawn) // ranges] & ~low for i in range(1, ranges)} if drawn else set())
     sizes = _sizes(rows, splitters)
-    full = [r for r, (size, n) in sizes.items() if size > 2 * total / ranges and n > 1]
+    full, large = [r for r, (size, n) in sizes.items() if size > 2 * total / ranges and n > 1], set()
     if full:
         inside = rows.where(_range_of(splitters).isin(full))
         held = sum(sizes[r][0] for r in full)
@@ -69,16 +71,23 @@ def shard_by_size(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame
                             *(k if k & ~low in large else k & ~low
                               for k in drawn[KEYS_PER_RANGE // 2::KEYS_PER_RANGE])})
         sizes = _sizes(rows, splitters)
-    # Each range goes to the shard in whose share of the total its middle lies.
-    placed, before, slots = [], 0, [0] * shards
-    for number, (size, count) in sorted(sizes.items()):
-        shard = min(shards - 1, int((before + size / 2) * shards / total))
-        placed.append((number, shard, slots[shard]))
-        before += size
-        slots[shard] += count
+    # Ranges that hold parts of one text are dealt together, the largest deals first, each to the emptiest shard.
+    deals: dict[int, list[int]] = {}
+    for number in sizes:
+        text_key = splitters[number - 1] & ~low if number else None
+        deals.setdefault(text_key if text_key in large else ~number, []).append(number)
+    whole = [deal for deal in deals.values() if sum(sizes[n][0] for n in deal) <= total / shards]
+    parts = [[number] for deal in deals.values() if deal not in whole for number in deal]
+    placed, filled, slots = [], [0] * shards, [0] * shards
+    for deal in sorted(whole + parts, key=lambda deal: (-sum(sizes[n][0] for n in deal), deal)):
+        shard = filled.index(min(filled))
+        for number in deal:
+            placed.append((number, shard, slots[shard]))
+            filled[shard] += sizes[number][0]
+            slots[shard] += sizes[number][1]
     lookup = F.create_map(*[F.lit(x) for n, s, o in placed for x in (n, s)]) if placed else F.lit(None)
     offset = F.create_map(*[F.lit(x) for n, s, o in placed for x in (n, o)]) if placed else F.lit(None)
-    order = Window.partitionBy("range").orderBy("key", "doc_id", "text_crc32")
+    order = Window.partitionBy("range").orderBy("key", "row")
     ranged = rows.withColumn("range", _range_of(splitters))
     if not placed:
         return ranged.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot"))

@@ -108,3 +108,18 @@ def test_neighbours_are_found_and_ties_go_to_the_smaller_id(spark):
 def test_few_vectors_return_all_others(spark, count):
     frame = spark.createDataFrame([(20 * i, [1.0, float(i)]) for i in range(count)], "vec_id bigint, embedding array<float>")
     assert vector_search.nearest_neighbours(frame, F.col("vec_id") % 20 == 0).count() == count * max(count - 1, 0)
+
+
+def test_loads_of_one_row_fill_all_shards(spark):
+    docs = spark.range(20_000).selectExpr("1L AS doc_id", "'the same row' AS text")
+    counts = [r["count"] for r in sharding.shard_by_size(docs).groupBy("shard").count().collect()]
+    assert len(counts) == 8 and max(counts) < 1.05 * min(counts)
+
+
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "concat('text ', 10 + id % 40) AS text")
+    found = sharding.shard_by_size(docs)
+    assert found.groupBy("text_crc32").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+    counts = [r["count"] for r in found.groupBy("shard").count().collect()]
+    assert counts == [5000] * 8
+    assert found.groupBy("shard", "slot").count().where("count > 1").count() == 0
