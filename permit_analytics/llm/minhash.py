@@ -41,9 +41,16 @@ def shingles(text: bytes) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
-@lru_cache(maxsize=64)
+# Texts up to this size are remembered with their fingerprints, so the memory for them is bounded.
+REMEMBERED_BYTES = 1 << 20
+
+
 def signature(text: bytes) -> bytes:
     """The fingerprint of a text: per hash function the upper half of the smallest value, big-endian."""
+    return _remembered(text) if len(text) <= REMEMBERED_BYTES else _signature(text)
+
+
+def _signature(text: bytes) -> bytes:
     least = np.full(COMPONENTS, ~np.uint64(0))
     found = shingles(text)
     for i in range(0, len(found), BLOCK):
@@ -51,6 +58,9 @@ def signature(text: bytes) -> bytes:
     return (least >> np.uint64(32)).astype(">u4").tobytes()
 
 
+_remembered = lru_cache(maxsize=64)(_signature)
+
+
 def fingerprint_columns(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each text column by its fingerprint, as binary; null texts count as empty. Other columns stay."""
     names = docs.columns
