@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from permit_analytics import config
@@ -59,11 +59,15 @@ def described_ids(descriptions: DataFrame) -> DataFrame:
             .select("permit_id").distinct())
 
 
+def _proves_adu() -> Column:
+    """Issued after the ADU start date, with an id that passes the code rule."""
+    return F.coalesce((F.col("issue_date") > F.lit(config.ADU_ISSUED_AFTER)) & text.passes_code_rule("permit_id"),
+                      F.lit(False))
+
+
 def adu_permit_ids(scoped: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Ids of in-scope permits issued after the ADU start date, passing the code rule, with a clean description."""
-    eligible = scoped.filter(
-        (F.col("issue_date") > F.lit(config.ADU_ISSUED_AFTER)) & text.passes_code_rule("permit_id")
-    ).select("permit_id")
+    eligible = scoped.filter(_proves_adu()).select("permit_id")
     return eligible.join(described_ids(descriptions), "permit_id", "left_semi").distinct()
 
 
@@ -75,6 +79,11 @@ def mark_adus(scoped: DataFrame, adu_ids: DataFrame) -> DataFrame:
 
 
 def tag_permits(permits: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """In-scope permits, every row kept, each marked ``is_adu`` if any row of its id proves an ADU."""
+    """In-scope permits, every row kept, each marked ``is_adu`` if any row of its id proves an ADU.
+
+    The permits are read once. Their rows meet by permit id, which later joins with inspections need as well.
+    """
     scoped = in_scope(permits)
-    return mark_adus(scoped, adu_permit_ids(scoped, descriptions))
+    described = mark_adus(scoped, described_ids(descriptions))
+    proof = F.col("is_adu") & _proves_adu()
+    return described.withColumn("is_adu", F.max(proof).over(Window.partitionBy("permit_id")))
