@@ -224,7 +224,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep: Sequence[s
     have no words. Rows without a doc_id keep all words; repeated rows are treated alike.
     """
     covers = (find_repeats(docs, window).groupBy("doc_id", "text_key")
-              .agg(F.collect_list(F.struct("start", "n")).alias("_covers"))
+              .agg(F.collect_set(F.struct("start", "n")).alias("_covers"))
               .withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"}))
     rows = docs.select(*keep, F.col("text").alias("_text"), F.col("doc_id").cast("bigint").alias("_id"))
     joined = (rows.join(covers, (F.col("_id") == F.col("_doc_id")) & (F.xxhash64("_text") == F.col("_text_key")), "left")
