@@ -12,6 +12,7 @@ from permit_analytics.llm import (bpe, collocations, conversation_repair, langua
                                   repeated_passages, sharding, simhash, token_counts, token_files, vector_search)
 from permit_analytics.llm.texts import BYTE_TOKENIZER_FILE, read_table, read_tokenizer
 from permit_analytics.session import new_run_folder
+from permit_analytics.sources.sinks import write_table
 
 # One document in HELD_OUT_FOLDS is kept from training, so that the accuracy of the predictions can be measured.
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 4, 2
@@ -62,9 +63,14 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
 
 
-def count_edited_tokens(docs: DataFrame) -> DataFrame:
-    """Token counts of documents (doc_id, text, edits) before and after their edits."""
-    return token_counts.count_after_edits(docs, read_tokenizer())
+def store_token_counts(docs: DataFrame) -> DataFrame:
+    """The texts of documents (doc_id, text) with the token counts of their segments, stored to go on from."""
+    return write_table(token_counts.count_segments(docs, read_tokenizer()), new_run_folder(docs.sparkSession, "token_counts"))
+
+
+def count_edited_tokens(counted: DataFrame) -> DataFrame:
+    """Token counts before and after the ``edits`` of documents whose segments have been counted."""
+    return token_counts.apply_edits(counted, read_tokenizer()).drop("text", "segments")
 
 
 def compare_fingerprints(docs: DataFrame) -> DataFrame:

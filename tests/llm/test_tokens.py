@@ -120,3 +120,17 @@ def test_null_edits_change_what_they_name(spark):
     two, one = found[3][0], found[2][1]
     assert found == {1: (0, two), 2: (two, one), 3: (two, two), 4: (two, two)}
     assert 0 < one < two
+
+
+def test_a_second_round_of_edits_encodes_only_what_changed(spark):
+    texts = {i: prose(i, 3000) for i in range(5)} | {5: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    stored = token_counts.count_segments(docs, DEFINITION)
+    for start in (40, 9000, 9010):
+        edit = F.array(F.struct(F.lit(start).alias("start"), F.lit(7).alias("removed"), F.lit("new words").alias("inserted")))
+        stored = token_counts.apply_edits(stored.withColumn("edits", edit), DEFINITION).checkpoint()
+        texts = {i: text[:start] + "new words" + text[start + 7:] for i, text in texts.items()}
+        for row in stored.collect():
+            assert (row.text, row.n_tokens_edited) == (texts[row.doc_id], len(expected(texts[row.doc_id])))
+            assert sum(s.tokens for s in row.segments) == row.n_tokens_edited
+            assert row.n_reencoded < 400 and (row.doc_id == 5 or row.n_tokens > 5000)
