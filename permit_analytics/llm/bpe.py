@@ -9,6 +9,10 @@ symbol. The gadget of a merge ``a b -> ab``
 A path through the finished automaton is exactly a sequence of tokens that no merge would change, and each word has
 one such path. States are kept as "a copy of that state as of this merge" instead of copied arc lists, so compiling
 takes one step per merge, and an arc is looked up once and then stored in the transition table.
+
+Since every beginning of a word has one path too, a word is read once from left to right: at each symbol, one of the
+tokens that end there continues the path of the symbols before it. Nothing is tried and taken back. A second table, over
+the symbols, names the tokens that end at each position.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import json
 import re
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,18 +41,27 @@ class MergeAutomaton:
 
         self.end = END if suffix else ""
         self.ids = {inner(token): i for token, i in vocab.items()}
-        self.longest = max(map(len, self.ids))
+        self.sizes = {i: len(token) for token, i in self.ids.items()}
         # Per token: the token whose exits its state copied, or whose entries its arc copied, and at which merge.
         self.exits: dict[int, tuple[int, int]] = {}
         self.entries: dict[int, tuple[int, int]] = {}
         # Arcs taken away, with the number of the merge that did it.
         self.removed: dict[int, dict[int, int]] = {}
         self.table: dict[tuple[int, int], bool] = {}
+        # Recognises, symbol by symbol, the tokens that end at each position: base symbols, and what merges make.
+        self.endings = ahocorasick.Automaton()
+        for token, i in self.ids.items():
+            if len(token.removesuffix(self.end)) == 1:
+                self.endings.add_word(token, (i, len(token)))
         for step, (a, b) in enumerate(merges):
             self._add_gadget(step, inner(a), inner(b))
+        self.endings.make_automaton()
 
     def _add_gadget(self, step: int, a: str, b: str) -> None:
         first, second, merged = self.ids[a], self.ids[b], self.ids[a + b]
+        if a not in self.endings or b not in self.endings or not self._has_arc(first, second):
+            return  # earlier merges never leave this pair side by side
+        self.endings.add_word(a + b, (merged, len(a + b)))
         self.exits[merged] = (second, step)
         self.entries[merged] = (first, step)
         self.removed.setdefault(first, {})[second] = step
@@ -79,29 +93,21 @@ class MergeAutomaton:
         return found
 
     def encode(self, word: str) -> list[int]:
-        """The ids on the word's only path. Longer arcs are tried first; a position that leads nowhere is left for
-        good, since it is always reached by the same path."""
+        """The ids on the word's only path, whose last token is known at every position once it is read."""
         text = word + self.end
-        path: list[int] = []
-        sizes: list[int] = []
-        dead: set[int] = set()
-        at, limit = 0, self.longest
-        while at < len(text):
-            for size in range(min(limit, len(text) - at), 0, -1):
-                token = self.ids.get(text[at:at + size])
-                if token is not None and at + size not in dead and (not path or self.arc(path[-1], token)):
-                    path.append(token)
-                    sizes.append(size)
-                    at, limit = at + size, self.longest
-                    break
-            else:
-                if not path:
-                    raise ValueError("the vocabulary lacks a symbol of the word")
-                dead.add(at)
-                path.pop()
-                limit = sizes.pop()
-                at, limit = at - limit, limit - 1
-        return path
+        last: list[int | None] = [None] * (len(text) + 1)
+        for end, (token, size) in self.endings.iter(text):
+            end += 1
+            if last[end] is None and (end == size or (
+                    (before := last[end - size]) is not None and self.arc(before, token))):
+                last[end] = token
+        path, at = [], len(text)
+        while at:
+            if (token := last[at]) is None:
+                raise ValueError("the vocabulary lacks a symbol of the word")
+            path.append(token)
+            at -= self.sizes[token]
+        return path[::-1]
 
 
 class BpeCodec:

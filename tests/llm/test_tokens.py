@@ -111,6 +111,33 @@ def test_a_vocabulary_that_lacks_a_symbol_is_refused():
         bpe.MergeAutomaton({"a": 0}, [], "").encode("b")
 
 
+def merged_in_order(word: str, merges: list[tuple[str, str]]) -> list[str]:
+    """The definition of byte-pair encoding: apply each merge in turn, from left to right."""
+    parts = list(word)
+    for a, b in merges:
+        at = 0
+        while at < len(parts) - 1:
+            if parts[at:at + 2] == [a, b]:
+                parts[at:at + 2] = [a + b]
+            at += 1
+    return parts
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_every_path_is_what_the_merges_give(seed):
+    rng = random.Random(seed)
+    tokens, merges = list("abc"), []
+    while len(merges) < 25:
+        a, b = rng.choices(tokens, k=2)
+        if a + b not in tokens:
+            tokens.append(a + b)
+            merges.append((a, b))
+    automaton = bpe.MergeAutomaton({t: i for i, t in enumerate(tokens)}, merges, "")
+    for size in [*range(8), 50, 400]:
+        word = "".join(rng.choices("abc", k=size))
+        assert [tokens[i] for i in automaton.encode(word)] == merged_in_order(word, merges)
+
+
 def test_null_edits_change_what_they_name(spark):
     """Null texts, edits and fields of edits have a defined result; the texts are made up."""
     schema = "doc_id bigint, text string, edits array<struct<start: int, removed: int, inserted: string>>"
