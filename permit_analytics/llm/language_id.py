@@ -26,6 +26,8 @@ UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 # Line between two texts; wide enough that no n-gram reaches from one into the next.
 GAP = "   "
+# Characters from which on a text's n-grams are counted in blocks, so that memory does not grow with its length.
+LONG_TEXT = 1 << 20
 
 # ASCII characters other than letters count as a space, since digits and signs say nothing about a language.
 _FOLD = np.array([c if chr(c).isalpha() else 32 for c in range(128)], dtype=np.uint32)
@@ -52,6 +54,18 @@ def ngram_buckets(texts: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return out, starts
 
 
+def bucket_counts(texts: Sequence[str]) -> np.ndarray:
+    """How often each bucket occurs in ``texts``. Long ones are read in blocks."""
+    total = np.zeros(BUCKETS, dtype=np.int64)
+    for text in [t for t in texts if len(t) > LONG_TEXT]:
+        for start in range(0, len(text), LONG_TEXT):
+            total += bucket_counts([text[start:start + LONG_TEXT]])
+    short = [t for t in texts if len(t) <= LONG_TEXT]
+    for buckets in ngram_buckets(short)[0] if short else ():
+        total += np.bincount(buckets, minlength=BUCKETS)
+    return total
+
+
 def train(docs: DataFrame) -> LanguageModel:
     """Learn from every row of ``docs`` that has a non-null lang and a letter in its text."""
     def count(batches):
@@ -64,8 +78,7 @@ def train(docs: DataFrame) -> LanguageModel:
             for lang, texts in by_language.items():
                 # The last cell counts texts, for the prior.
                 total = totals.setdefault(lang, np.zeros(BUCKETS + 1, dtype=np.int64))
-                for buckets in ngram_buckets(texts)[0]:
-                    total[:-1] += np.bincount(buckets, minlength=BUCKETS)
+                total[:-1] += bucket_counts(texts)
                 total[-1] += len(texts)
         for lang, total in totals.items():
             cells = np.flatnonzero(total)
@@ -88,11 +101,18 @@ def train(docs: DataFrame) -> LanguageModel:
 def predict(texts: Sequence[str], model: LanguageModel) -> tuple[list[str], np.ndarray]:
     """The most probable language of each text and its posterior probability."""
     known = [i for i, t in enumerate(texts) if model.languages and LETTER.search(t)]
+    known.sort(key=lambda i: len(texts[i]) > LONG_TEXT)
+    short = [texts[i] for i in known if len(texts[i]) <= LONG_TEXT]
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
     if known:
-        orders, starts = ngram_buckets([texts[i] for i in known])
-        logs = model.log_prior + sum(
-            np.add.reduceat(model.log_prob.take(buckets, axis=0), starts, axis=0) for buckets in orders)
+        sums = np.empty((len(known), len(model.languages)))
+        if short:
+            orders, starts = ngram_buckets(short)
+            sums[:len(short)] = sum(
+                np.add.reduceat(model.log_prob.take(buckets, axis=0), starts, axis=0) for buckets in orders)
+        for at in range(len(short), len(known)):
+            sums[at] = bucket_counts([texts[known[at]]]) @ model.log_prob
+        logs = model.log_prior + sums
         best = logs.argmax(axis=1)
         scores[known] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
         for i, k in zip(known, best):

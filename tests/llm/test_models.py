@@ -25,6 +25,17 @@ def test_languages_are_told_apart(spark):
     assert (scores[:2] > 0.5).all() and (scores[2:] == 0).all()
 
 
+def test_very_long_texts_score_like_short_ones(spark, monkeypatch):
+    rows = [(i, text, lang) for i in range(4) for text, lang in ((ENGLISH, "en"), (GERMAN, "de"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language_id.train(docs)
+    texts = [GERMAN, "tee", ENGLISH * 3, "", GERMAN * 2]
+    names, scores = language_id.predict(texts, model)
+    monkeypatch.setattr(language_id, "LONG_TEXT", 40)
+    found, found_scores = language_id.predict(texts, model)
+    assert found == names and np.allclose(scores, found_scores, atol=0.01)
+
+
 def test_every_row_gets_a_language(spark):
     docs = odd_documents(spark)
     got = language_id.identify(docs, language_id.train(docs), ("doc_id", "score", "kind")[:1])
