@@ -3,7 +3,8 @@
 Everything runs as DataFrame expressions. Each document gets an array of candidate spans with three votes:
 
 * form: the span passes its kind's pattern and checks (see ``KINDS``); such spans always count as personal data;
-* list: the value begins or ends like real ones (card issuers, area codes that exist, common domain endings);
+* list: the value begins or ends as the word lists say that real ones do (card issuers, calling and area codes,
+  domain endings, networks in public use);
 * context: a telling word stands shortly before it.
 
 Expectation-maximisation estimates how far each vote can be trusted from how often the votes agree; it works on the
@@ -46,11 +47,34 @@ CONTEXT = {
     "card": r"(?i)\b(card|visa|mastercard|amex|credit|carte|karte|tarjeta)\b",
     "phone": r"(?i)\b(phone|tel|call|mobile|fax|cell|telefon|téléphone|teléfono)\b",
 }
+# Word lists of what real values begin or end with.
+# Generic top-level domains; those of countries have two letters.
+DOMAIN_ENDINGS = ("com", "org", "net", "edu", "gov", "mil", "int", "info", "biz", "name", "pro", "aero", "coop", "museum",
+                  "jobs", "mobi", "travel", "app", "dev", "online", "site", "shop", "store", "tech", "cloud", "xyz",
+                  "[a-z]{2}")
+# Networks that lead to no one: private, local, documentation, multicast and reserved ones.
+RESERVED_NETWORKS = ("0", "10", "127", r"169\.254", r"172\.(?:1[6-9]|2[0-9]|3[01])", r"192\.0\.[02]", r"192\.168",
+                     r"198\.1[89]", r"198\.51\.100", r"203\.0\.113", "22[4-9]", "2[3-5][0-9]")
+# First digits and lengths of the numbers that card issuers give out.
+CARD_ISSUERS = {
+    "American Express": "3[47][0-9]{13}",
+    "China UnionPay": "62[0-9]{14,17}",
+    "Diners Club": "3(?:0[0-5]|[689][0-9])[0-9]{11,16}",
+    "Discover": "6(?:011|4[4-9][0-9]|5[0-9]{2})[0-9]{12,15}",
+    "JCB": "35(?:2[89]|[3-8][0-9])[0-9]{12,15}",
+    "Maestro": "(?:5[0678]|6[0-9])[0-9]{12,17}",
+    "Mastercard": "(?:5[1-5][0-9]{2}|222[1-9]|22[3-9][0-9]|2[3-6][0-9]{2}|27[01][0-9]|2720)[0-9]{12}",
+    "Visa": "4[0-9]{15}(?:[0-9]{3})?",
+}
+# Beginnings that no country's calling code has.
+UNUSED_CALLING_CODES = ("0", "21[0459]", "28", "83", "89")
+# National numbers: area code and exchange begin with 2 to 9, and no area code ends in 11.
+AREA_CODE = "[2-9](?!11)[0-9]{2}[2-9]"
 LISTED = {
-    "email": r"(?i)[.\])](com|org|net|edu|gov|io|de|fr|es)$",
-    "ip": r"^(?!0|10\.|127\.|192\.168\.|255)",
-    "card": r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)",
-    "phone": r"^(\+|\(?[2-9][0-9]{2}(?<!11)\)?[ .-][2-9])",
+    "email": rf"(?i)[.)\]] ?(?:{'|'.join(DOMAIN_ENDINGS)})$",
+    "ip": rf"^(?!(?:{'|'.join(RESERVED_NETWORKS)})\.)",
+    "card": f"^(?:{'|'.join(CARD_ISSUERS.values())})$",
+    "phone": rf"^(?:\+(?!{'|'.join(UNUSED_CALLING_CODES)})|{AREA_CODE})",
 }
 # Lengths are added up in blocks, which keeps the work near the number of matches even in texts full of them.
 BLOCK = 256
@@ -88,6 +112,12 @@ def _valid(kind: str, value: Column) -> Column:
     return digits.between(10, 15) if kind == "phone" else F.lit(True)
 
 
+def is_listed(kind: str, value: Column) -> Column:
+    """Whether the word lists know the beginning or end of a value; numbers are compared without their separators."""
+    plain = F.regexp_replace(value, "[^+0-9]", "") if kind in ("card", "phone") else value
+    return plain.rlike(LISTED[kind])
+
+
 def _candidates(text: Column, kind: str, pattern: str, loose: bool = False) -> Column:
     """All matches of a pattern as spans with votes. Starts are sums over the text between and in the matches."""
     def spans(found: Column, gaps: Column) -> Column:
@@ -104,7 +134,7 @@ def _candidates(text: Column, kind: str, pattern: str, loose: bool = False) -> C
                     F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"),
                     (start + F.length(value)).alias("end"),
                     (F.lit(False) if loose else _valid(kind, value)).alias("form"),
-                    value.rlike(LISTED[kind]).alias("list"),
+                    is_listed(kind, value).alias("list"),
                     F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)).rlike(CONTEXT[kind]).alias("context"),
                     _digits(value).alias("digits"), value.startswith("+").alias("plus")))))
 

@@ -78,6 +78,22 @@ def test_redacted_texts_keep_the_rest(spark):
         "to <EMAIL>, <PHONE>!", "plain", None]
 
 
+# Made-up values that begin or end like real ones, and values that no issuer, country or network gives out.
+LISTED = {
+    "email": (["a@b.com", "a@b.co.uk", "a (at) b (dot) org"], ["a@b.example", "a@b.c0m", "a@localhost.x"]),
+    "ip": (["8.8.4.4", "172.32.0.1", "100.1.1.1"], ["10.0.0.1", "127.0.0.1", "172.20.1.1", "192.168.3.4", "240.0.0.1"]),
+    "card": (["4111 1111 1111 1111", "2720-9900-0000-0000", "3782 822463 10005"], ["2744757332971694", "9870157079875996"]),
+    "phone": (["+1 202 555 0100", "+49 30 555 0100", "(202) 555-0100"], ["+0 202 555 0100", "+28 555 010 010", "211 555-0100"]),
+}
+
+
+@pytest.mark.parametrize("kind", LISTED)
+def test_word_lists_know_real_values(spark, kind):
+    rows = [(value, known) for known, values in zip((True, False), LISTED[kind]) for value in values]
+    values = spark.createDataFrame(rows, "value string, known boolean")
+    assert values.where(private_data.is_listed(kind, F.col("value")) != F.col("known")).collect() == []
+
+
 def test_votes_that_agree_are_trusted():
     counts = {(True, True, True): 80, (False, False, False): 80, (True, True, False): 15, (False, False, True): 15}
     belief = private_data.estimate_reliability(counts)
