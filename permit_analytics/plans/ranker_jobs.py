@@ -243,10 +243,11 @@ def recommend_contractors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ADU project that awaits its permit, the best-ranked contractors who already build nearby."""
     stages = Stages(spark, data_dir)
     measured, permits = stages.store_measured(), stages.tables.permits
+    folder = new_run_folder(spark, "recommend_contractors")
     ranked = score(cohorts.scoring_rows(stages.features), final_forest(spark, data_dir))
-    return nearby.recommend(nearby.waiting_sites(permits), nearby.building_places(permits, measured),
-                            write_table(ranked.select("license_no", "rank", "prediction"),
-                                        new_run_folder(spark, "recommend_contractors")), RECOMMENDED)
+    return nearby.recommend(write_table(nearby.waiting_sites(permits), f"{folder}/sites"),
+                            nearby.building_places(permits, measured),
+                            write_table(ranked.select("license_no", "rank", "prediction"), f"{folder}/ranked"), RECOMMENDED)
 
 
 def contractor_ranking(spark: SparkSession, data_dir: str, settings: ForestSettings | None = None) -> DataFrame:

@@ -112,6 +112,29 @@ def test_recommendations_are_near_and_best_ranked(spark):
         ("site", 1, 2, 2, 1.0, pytest.approx(0.04 * degree), 2), ("site", 2, 1, 3, 1.5, pytest.approx(0.01 * degree), 2)]
 
 
+def shuffled_rows(plan) -> int:
+    """Rows that a plan moved between tasks once it has run."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_recommendations_do_not_move_every_pair_of_site_and_contractor(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "BLOCK_SITES", 100)
+    at = ["34.0D + id / 1e6D AS latitude", "-118.0D AS longitude"]
+    sites = spark.range(400).selectExpr("concat('s', id) AS permit_id", *at)
+    places = spark.range(400).selectExpr("id AS license_no", *at)
+    ranked = spark.range(400).selectExpr("id AS license_no", "int(400 - id) AS rank", "double(id) AS prediction")
+    found = nearby.recommend(sites, places, ranked, 2)
+    assert {(r.position, r.license_no, r.nearby_count) for r in found.collect()} == {(1, 399, 400), (2, 398, 400)}
+    assert found.count() == 800
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 400 * 400 / 10
+
+
 def test_contributions_add_up_to_the_prediction(spark):
     rows = model.feature_vectors(made_up_cohort(spark)).checkpoint()
     fitted, folder = model.fit_forest(rows, ForestSettings(num_trees=5), 3), new_run_folder(spark, "test_explained")
