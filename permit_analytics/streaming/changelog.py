@@ -89,6 +89,11 @@ class ChangeTable:
         rows = self._stored(versions.current_parts(self.spark, self.path)).select(*self.columns, "epoch")
         return self.merge(rows).select(*self.columns)
 
+    def added(self, epoch: int) -> DataFrame:
+        """The rows that one micro-batch added, as far as merging has left them."""
+        parts = [part for part in versions.current_parts(self.spark, self.path) if part.batch >= epoch]
+        return self._stored(parts).where(F.col("epoch") == epoch).select(*self.columns)
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """All rows, with their ``epoch``, of the given distinct values of the bucketed column."""
         touched = [row[0] for row in keys.select(bucket_of(self.bucket_by)).distinct().collect()]  # at most BUCKETS

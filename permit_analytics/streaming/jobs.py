@@ -52,10 +52,8 @@ def tagged_permits(tables: Tables, folder: str, max_files_per_trigger: int | Non
                          keep_latest("permit_id"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        proven.add(permits.adu_permit_ids(batch, tables.full_descriptions), epoch)
         rows.add(batch, epoch)
-        batch.unpersist()
+        proven.add(permits.adu_permit_ids(rows.added(epoch), tables.full_descriptions), epoch)
 
     run_to_end(scoped, folder, handle)
     return permits.mark_adus(rows.read(), proven.read())
@@ -126,17 +124,17 @@ def contractor_features_stream(tables: Tables, folder: str, max_files_per_trigge
                        add_up(*features.SUM_KEYS))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        # The batch is not cached: unpacked, a part of it takes many times the space it has in its file.
         new_permits = permits.in_scope(batch.filter(F.col("kind") == "permit").select("permit.*"))
         new_visits = batch.filter(F.col("kind") == "visit").select("visit.*")
         stored_permits.add(new_permits, epoch)
         stored_visits.add(new_visits, epoch)
-        ids = (new_permits.select("permit_id").unionByName(new_visits.select("permit_id"))
+        ids = (stored_permits.added(epoch).select("permit_id").unionByName(stored_visits.added(epoch).select("permit_id"))
                .filter(F.col("permit_id").isNotNull()).distinct().persist())
         now = [table.rows_of(ids).persist() for table in (stored_permits, stored_visits)]
         before = [rows.where(F.col("epoch") < epoch) for rows in now]
         sums.add(features.difference(sums_of(*now), sums_of(*before)), epoch)
-        for rows in (batch, ids, *now):
+        for rows in (ids, *now):
             rows.unpersist()
 
     run_to_end(arriving, folder, handle)

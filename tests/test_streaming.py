@@ -8,12 +8,13 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from permit_analytics.operators import features, inspections, permits as permit_ops
 from permit_analytics.plans import contractor_jobs, page_jobs
 from permit_analytics.plans.stages import Stages
 from permit_analytics.sources import versions
-from permit_analytics.sources.tables import Tables
+from permit_analytics.sources.tables import PROFILES, Tables
 from permit_analytics.streaming import changelog, jobs
 from tests import builders as B
 from tests.conftest import data_root
@@ -95,6 +96,19 @@ def test_contractor_features(spark, arriving):
     _same(got, contractor_jobs.contractor_features(spark, data))
 
 
+@pytest.mark.parametrize("job, most", [(jobs.contractor_features_stream, 6), (jobs.tagged_permits, 0)])
+def test_arriving_rows_are_not_cached_whole(spark, scratch_dir, monkeypatch, job, most):
+    rows = [B.permit(f"18010-10000-{i:05}", 7, status="Issued" if i % 20 else B.FINISHED) for i in range(100)]
+    data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
+    B.write_tables(data, permits=B.permits(spark, rows), full_descriptions=B.descriptions(spark, []),
+                   inspections=B.inspections(spark, [B.public("19010-10000-00001", "01/01/2019")]),
+                   inspection_requests=B.requests(spark, []), profiles=B.frame(spark, PROFILES, []))
+    cached, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda rows, *level: (cached.append(rows.count()), persist(rows, *level))[1])
+    job(Tables(spark, data), out).collect()
+    assert max(cached, default=0) <= most
+
+
 @pytest.mark.parametrize("proof_first", [True, False])
 def test_one_row_that_proves_an_adu_marks_all_rows_of_its_id(spark, scratch_dir, proof_first):
     # Made-up snapshots of one permit: only the one issued in 2018 proves an ADU.
