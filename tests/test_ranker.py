@@ -93,6 +93,14 @@ def test_a_seeded_fit_repeats_exactly(spark, trained):
     assert left == right
 
 
+def test_passes_do_not_send_the_grown_trees_and_grow_the_same_forest(spark, trained):
+    inputs, forest = trained.inputs, model.forest(SMALL, 11)
+    assert forest.getCacheNodeIds()
+    rows = model.with_vector(inputs).repartition(1, "license_no").sortWithinPartitions("license_no")
+    kept, sent = (forest.copy().setCacheNodeIds(keep).fit(rows) for keep in (True, False))
+    assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in sent.trees]
+
+
 def test_importances_name_every_input_and_find_the_signal(spark, trained):
     rows = model.feature_importance(spark, trained.model).collect()
     assert [r["feature"] for r in rows] == list(config.MODEL_FEATURES)
