@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permit_analytics.llm.texts import as_bytes, library_ids, slices
+from permit_analytics.llm.texts import as_bytes, forget_library_ids, library_ids, slices
 
 SEQUENCE_TOKENS = 4096
 # Tokens packed together; bounds the memory of a task.
@@ -111,6 +111,8 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TO
                          pa.binary())], ["doc_id", "first", "doc_tokens", "small", "ids"])
 
     def pack(batches):
+        # Workers are reused: this one may still hold the words of the encoding tasks, which all ended before.
+        forget_library_ids()
         task, group, tokens, number = TaskContext.get().partitionId() << 36, [], 0, 0
 
         def packed():

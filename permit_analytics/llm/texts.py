@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -119,5 +120,13 @@ def library_ids(definition: str) -> LibraryIds:
     return LibraryIds(definition)
 
 
+def forget_library_ids() -> None:
+    """Free the encoder and its cached words, for a worker whose next tasks encode nothing."""
+    if library_ids.cache_info().currsize:
+        library_ids.cache_clear()
+        # The encoder refers to itself, so only the collector frees it.
+        gc.collect()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
@@ -68,6 +70,31 @@ def test_packed_pieces_rebuild_every_document(spark):
     assert packing.pack_documents(empty_documents(spark), DEFINITION).count() == 0
 
 
+# One task at a time, so that encoding, packing and the last look share one Python worker.
+ONE_WORKER = """
+from pyspark.sql import SparkSession
+from permit_analytics.llm import packing, texts
+
+def look(batches):
+    import pyarrow as pa
+    for _ in batches:
+        yield pa.RecordBatch.from_pydict({"encoders": [texts.library_ids.cache_info().currsize]})
+
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string").coalesce(1)
+definition = texts.read_tokenizer()
+encoded = docs.mapInArrow(lambda b: (texts.library_ids(definition), look(b))[1], "encoders bigint").first()[0]
+pieces = packing.pack_documents(docs, definition).count()
+print("found", encoded, pieces, spark.range(1).mapInArrow(look, "encoders bigint").first()[0])
+spark.stop()
+"""
+
+
+def test_packing_frees_the_words_of_the_encoder():
+    run = subprocess.run([sys.executable, "-c", ONE_WORKER], capture_output=True, text=True, check=True)
+    assert "found 1 2 0" in run.stdout
+
+
 def test_the_room_tree_finds_the_first_bin_with_room():
     rng, tree, room = random.Random(3), packing.RoomTree(40, 100), [100] * 64
     for _ in range(80):
